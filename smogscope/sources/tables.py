@@ -66,9 +66,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read one input table as a stream of its files, in file order."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as is; a single file
+    as a glob matching just that file (the source needs a folder or glob)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def read_stream(
+    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None, path: str | None = None
+) -> DataFrame:
+    """Read one input table as a stream of its files, in file (arrival) order."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(stream_path(spark, path or table_path(tables_dir, name)))
