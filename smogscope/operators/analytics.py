@@ -22,9 +22,18 @@ SEASONS = ["Winter", "Spring", "Summer", "Fall"]
 
 
 def round_half_even(c: Column, places: int) -> Column:
-    """Round half to even on the decimal value: ``rint(x * 10^p) / 10^p``."""
-    scale = float(10 ** places)
-    return F.rint(c * F.lit(scale)) / F.lit(scale)
+    """Round half to even on the decimal value of ``c``.
+
+    Going through a decimal keeps a written value such as 0.125 or a decimal
+    mean such as 90.765 a true tie, which binary doubles would not.
+    """
+    return F.bround(c.try_cast("decimal(38,12)"), places).cast("double")
+
+
+def decimal_mean(c: Column) -> Column:
+    """Mean computed in decimal arithmetic (exact for values written with up to
+    10 decimals), so rounding sees the decimal value of the mean."""
+    return F.avg(c.try_cast("decimal(28,10)"))
 
 
 def present_sources(df: DataFrame, col: str = "pollution_source") -> list[str]:
@@ -126,7 +135,7 @@ def _ranked(df: DataFrame, key: str) -> DataFrame:
 def site_stats(df: DataFrame) -> DataFrame:
     """Per name: rounded mean and peak PM2.5, non-null count and dominant source, worst first."""
     g = df.where(F.col("name").isNotNull()).groupBy("name").agg(
-        round_half_even(F.avg("pm2_5"), 2).alias("mean_pm2_5"),
+        round_half_even(decimal_mean(F.col("pm2_5")), 2).alias("mean_pm2_5"),
         round_half_even(F.max("pm2_5"), 2).alias("max_pm2_5"),
         F.count("pm2_5").alias("readings"),
         F.coalesce(F.mode("pollution_source", True), F.lit("Unknown")).alias("dominant_source"),
@@ -137,11 +146,11 @@ def site_stats(df: DataFrame) -> DataFrame:
 def source_impact(df: DataFrame) -> DataFrame:
     """Per source: rounded mean and peak PM2.5, count, mean NO2 and SO2, worst first."""
     g = df.where(F.col("pollution_source").isNotNull()).groupBy("pollution_source").agg(
-        round_half_even(F.avg("pm2_5"), 2).alias("mean_pm2_5"),
+        round_half_even(decimal_mean(F.col("pm2_5")), 2).alias("mean_pm2_5"),
         round_half_even(F.max("pm2_5"), 2).alias("max_pm2_5"),
         F.count("pm2_5").alias("readings"),
-        round_half_even(F.avg("no2"), 2).alias("mean_no2"),
-        round_half_even(F.avg("so2"), 2).alias("mean_so2"),
+        round_half_even(decimal_mean(F.col("no2")), 2).alias("mean_no2"),
+        round_half_even(decimal_mean(F.col("so2")), 2).alias("mean_so2"),
     )
     return _ranked(g, "pollution_source").select(
         "rank", "pollution_source", "mean_pm2_5", "max_pm2_5", "readings", "mean_no2", "mean_so2"
@@ -228,14 +237,14 @@ def season_source_mix(df: DataFrame, sources: list[str] | None = None) -> DataFr
     )
 
 
-def _describe(df: DataFrame, cols: list[str], quantiles) -> DataFrame:
+def _describe(df: DataFrame, cols: list[str], quantiles, exact_mean: bool = False) -> DataFrame:
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         q = quantiles(x)
         aggs += [
             F.count(x).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
+            (decimal_mean(x).cast("double") if exact_mean else F.avg(x)).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
             q.alias(f"{c}__q"),
@@ -267,7 +276,7 @@ def describe_numeric(df: DataFrame, cols: list[str] = DESCRIBED_COLUMNS) -> Data
     Quartiles are exact (linear interpolation at p(n-1)); the exact percentile
     keeps one counter per distinct value of each column.
     """
-    out = _describe(df, cols, lambda x: F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
+    out = _describe(df, cols, lambda x: F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))), exact_mean=True)
     stats = ["mean", "std", "min", "q25", "q50", "q75", "max"]
     return out.select("column_name", "count", *[round_half_even(F.col(s), 3).alias(s) for s in stats])
 
