@@ -25,7 +25,7 @@ class SplitError(ValueError):
     """The data cannot be split as asked (a one-row class, or a side too small)."""
 
 
-def test_quotas(class_sizes: dict[str, int], share: float) -> dict[str, int]:
+def holdout_quotas(class_sizes: dict[str, int], share: float) -> dict[str, int]:
     """Test rows per class: floors of the shares, leftovers to the largest remainders."""
     n = sum(class_sizes.values())
     n_test = math.ceil(share * n)
@@ -81,7 +81,7 @@ def stratified_split(
     sizes = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     if None in sizes:
         raise SplitError("rows without a label cannot be split")
-    quota = test_quotas(sizes, share)
+    quota = holdout_quotas(sizes, share)
     check_splittable(sizes, quota)
     q = F.create_map(*[x for c, v in quota.items() for x in (F.lit(c), F.lit(v))])
     ranked = class_ranks(df, label, key, seed)
