@@ -8,8 +8,6 @@ stopped, and jobs that need the same upstream stage share it.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from smogscope.functions.scaling import apply_minmax, fit_minmax, scaler_ranges
 from smogscope.operators.prepare import READING_COLUMNS, prepare_readings
 from smogscope.operators.spatial import assemble_features_with_vertices, count_nearby
 from smogscope.operators.split import stratified_split
-from smogscope.session import checkpoint_root, configure
+from smogscope.session import configure, stage_root
 from smogscope.sources import responses as R
 from smogscope.sources.sinks import file_signature, is_complete, write_parquet
 from smogscope.sources.tables import read_table, table_path
@@ -38,10 +36,8 @@ class Pipeline:
         self.spark = spark
         self.tables_dir = tables_dir
         if root is None:
-            sig = "\n".join(
-                [tables_dir] + [file_signature(spark, table_path(tables_dir, t)) for t in BATCH_INPUTS]
-            )
-            root = f"{checkpoint_root(spark)}/attribution-{hashlib.sha1(sig.encode()).hexdigest()[:16]}"
+            parts = [tables_dir] + [file_signature(spark, table_path(tables_dir, t)) for t in BATCH_INPUTS]
+            root = stage_root(spark, "attribution", parts)
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
@@ -57,64 +53,85 @@ class Pipeline:
         return read_table(self.spark, self.tables_dir, name)
 
 
+def _parse_stage(p: Pipeline, classified: DataFrame, name: str, keep_fetch_time: bool) -> DataFrame:
+    """Write parsed responses once (every fetch with its reject reason), then
+    derive the quarantine and the de-duplicated table from that, so bodies are
+    parsed a single time."""
+    parsed = f"parsed/{name}"
+    if not p.done(parsed):
+        write_parquet(classified, p.path(parsed))
+    rows = p.read(parsed)
+    write_parquet(R.rejected(rows), p.path(f"quarantine/{name}"))
+    good = rows.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    if not keep_fetch_time:
+        good = good.drop("fetched_at")
+    return good.dropDuplicates(["fetch_id"])
+
+
+def air_stage(p: Pipeline) -> None:
+    """Parse air responses: the air table and the quarantine of rejected fetches."""
+    if not p.done("air_fetched"):
+        good = _parse_stage(p, R.classify_air(p.table("air_responses")), "air", keep_fetch_time=True)
+        write_parquet(good, p.path("air_fetched"))
+
+
+def weather_stage(p: Pipeline) -> None:
+    """Parse weather responses: the weather table and its quarantine."""
+    if not p.done("weather"):
+        good = _parse_stage(p, R.classify_weather(p.table("weather_responses")), "weather", keep_fetch_time=False)
+        write_parquet(good, p.path("weather"))
+
+
+def map_stage(p: Pipeline) -> None:
+    """Parse map responses, assemble features and count them near each site."""
+    if not p.done("land_use"):
+        responses = p.table("map_responses")
+        write_parquet(R.rejected(R.classify_map(responses), "response_id"), p.path("quarantine/map"))
+        write_parquet(R.parse_map_elements(responses), p.path("map_elements"))
+        write_parquet(assemble_features_with_vertices(p.read("map_elements")), p.path("map_features"))
+        write_parquet(count_nearby(p.table("stations"), p.read("map_features")), p.path("land_use"))
+
+
 def collect_observations(p: Pipeline) -> DataFrame:
     """Parse stored air, weather and map responses into the air, weather and
     land-use tables; quarantine rejected responses with a reason; report rows
     written and rejected per table."""
     if not p.done("collect_report"):
-        air_c = R.classify_air(p.table("air_responses"))
-        weather_c = R.classify_weather(p.table("weather_responses"))
-        map_c = R.classify_map(p.table("map_responses"))
-        write_parquet(
-            air_c.where(F.col("reject_reason").isNull()).drop("reject_reason").dropDuplicates(["fetch_id"]),
-            p.path("air_fetched"),
-        )
-        write_parquet(R.rejected(air_c), p.path("quarantine/air"))
-        write_parquet(
-            weather_c.where(F.col("reject_reason").isNull()).drop("reject_reason", "fetched_at").dropDuplicates(["fetch_id"]),
-            p.path("weather"),
-        )
-        write_parquet(R.rejected(weather_c), p.path("quarantine/weather"))
-        write_parquet(R.rejected(map_c, "response_id"), p.path("quarantine/map"))
-        elements = R.parse_map_elements(p.table("map_responses"))
-        write_parquet(elements, p.path("map_elements"))
-        features = assemble_features_with_vertices(p.read("map_elements"))
-        write_parquet(features, p.path("map_features"))
-        land_use = count_nearby(p.table("stations"), p.read("map_features"))
-        write_parquet(land_use, p.path("land_use"))
-        spark = p.spark
+        air_stage(p)
+        weather_stage(p)
+        map_stage(p)
         counts = [
             ("air", p.read("air_fetched").count(), p.read("quarantine/air").count()),
             ("weather", p.read("weather").count(), p.read("quarantine/weather").count()),
             ("land_use", p.read("land_use").count(), p.read("quarantine/map").count()),
         ]
-        report = spark.createDataFrame(counts, "table_name STRING, rows_written BIGINT, rows_rejected BIGINT")
+        report = p.spark.createDataFrame(counts, "table_name STRING, rows_written BIGINT, rows_rejected BIGINT")
         write_parquet(report.coalesce(1), p.path("collect_report"))
     return p.read("collect_report")
 
 
 def air_table(p: Pipeline) -> DataFrame:
-    collect_observations(p)
+    air_stage(p)
     return p.read("air_fetched").drop("fetched_at")
 
 
 def weather_table(p: Pipeline) -> DataFrame:
-    collect_observations(p)
+    weather_stage(p)
     return p.read("weather")
 
 
 def land_use_table(p: Pipeline) -> DataFrame:
-    collect_observations(p)
+    map_stage(p)
     return p.read("land_use")
 
 
 def map_elements_table(p: Pipeline) -> DataFrame:
-    collect_observations(p)
+    map_stage(p)
     return p.read("map_elements")
 
 
 def map_features_table(p: Pipeline) -> DataFrame:
-    collect_observations(p)
+    map_stage(p)
     return p.read("map_features")
 
 

@@ -6,12 +6,10 @@ the batch pipeline) and read back by the jobs built on it.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from smogscope.operators import longform as L
-from smogscope.session import checkpoint_root, configure
+from smogscope.session import configure, stage_root
 from smogscope.sources.sinks import file_signature, is_complete, write_parquet
 from smogscope.sources.tables import read_table, table_path
 
@@ -19,8 +17,7 @@ LONG_INPUTS = ["air_long", "weather_obs", "land_use_counts"]
 
 
 def _root(spark: SparkSession, tables_dir: str) -> str:
-    sig = "\n".join([tables_dir] + [file_signature(spark, table_path(tables_dir, t)) for t in LONG_INPUTS])
-    return f"{checkpoint_root(spark)}/longform-{hashlib.sha1(sig.encode()).hexdigest()[:16]}"
+    return stage_root(spark, "longform", [tables_dir] + [file_signature(spark, table_path(tables_dir, t)) for t in LONG_INPUTS])
 
 
 def long_format_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,10 +8,17 @@ machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# Optional session setting mixed into stage-output folder names; a new value
+# makes jobs recompute every stage instead of reusing earlier outputs.
+RUN_TAG_KEY = "smogscope.run.tag"
+
 # Settings every job relies on: UTC calendar fields, adaptive re-planning of
 # joins and skewed partitions, and partition coalescing after shuffles.
 JOB_CONF = {
@@ -48,3 +55,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Digest of the package's source, so stage outputs written by another
+    version of the code are never reused."""
+    h = hashlib.sha1()
+    root = Path(__file__).parent
+    for f in sorted(root.rglob("*")):
+        if f.suffix in (".py", ".sql") and f.is_file():
+            h.update(str(f.relative_to(root)).encode())
+            h.update(f.read_bytes())
+    return h.hexdigest()[:12]
+
+
+def stage_root(spark: SparkSession, label: str, parts: list[str]) -> str:
+    """Folder for the stage outputs of one job over one input: named from the
+    inputs' description, the code version and the optional run tag."""
+    tag = spark.conf.get(RUN_TAG_KEY, "") or ""
+    sig = "\n".join(parts + [code_fingerprint(), tag])
+    return f"{checkpoint_root(spark)}/{label}-{hashlib.sha1(sig.encode()).hexdigest()[:16]}"
