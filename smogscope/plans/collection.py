@@ -90,3 +90,15 @@ def build_dashboard_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.dashboard_table(B.Pipeline(spark, tables_dir))
 
 
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected responses per input table and reason, for monitoring collection."""
+    p = B.Pipeline(spark, tables_dir)
+    B.collect_observations(p)
+    parts = [
+        p.read(f"quarantine/{name}").select(F.lit(table).alias("table_name"), "reject_reason")
+        for name, table in [("air", "air_responses"), ("weather", "weather_responses"), ("map", "map_responses")]
+    ]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rows.groupBy("table_name", "reject_reason").agg(F.count(F.lit(1)).alias("responses"))
