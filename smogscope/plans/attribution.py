@@ -32,7 +32,7 @@ def run_batch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("collect", ["air_fetched", "weather", "land_use", "collect_report"], lambda: B.collect_observations(p)),
         ("prepare", ["readings"], lambda: B.readings_table(p)),
         ("scale", ["scaler"], lambda: B.scaler_table(p)),
-        ("label_and_split", ["labeled", "train", "test"], label_and_split),
+        ("label_and_split", ["labeled", "split", "train", "test"], label_and_split),
         ("train", [f"{DEFAULT_ROOT}/test_predictions"], lambda: ensure_trained(p)),
         ("evaluate", [f"{DEFAULT_ROOT}/evaluation", f"{DEFAULT_ROOT}/confusion", f"{DEFAULT_ROOT}/importance"], lambda: None),
     ]

@@ -151,8 +151,7 @@ def scaler_table(p: Pipeline) -> DataFrame:
 
 
 def labeled_table(p: Pipeline, scaled_calendar: bool = False) -> DataFrame:
-    """Readings with raw and scaled features side by side, the rule label, the
-    train/test split and the fold of each train row.
+    """Readings with raw and scaled features side by side and the rule label.
 
     Keeping both forms on one row lets the dashboard take labels without
     joining back to the readings.
@@ -171,12 +170,19 @@ def labeled_table(p: Pipeline, scaled_calendar: bool = False) -> DataFrame:
         labeled = scaled.withColumn(
             TARGET, label_source(prefix="scaled_", hour_col=f"{cal}hour", month_col=f"{cal}month")
         )
-        if not scaled_calendar:
-            labeled = stratified_split(labeled, TARGET, IDENTITY + FEATURES, TEST_SHARE, SEED)
         write_parquet(labeled, p.path(name))
     return p.read(name)
 
 
+def split_rows(p: Pipeline) -> DataFrame:
+    """Labelled readings with their train/test split and the fold of each
+    train row; raises when the classes cannot be split."""
+    if not p.done("split"):
+        split = stratified_split(labeled_table(p), TARGET, IDENTITY + FEATURES, TEST_SHARE, SEED)
+        write_parquet(split, p.path("split"))
+    return p.read("split")
+
+
 def scaled_table(p: Pipeline) -> DataFrame:
     """Identity columns and the 18 features rescaled to 0..1."""
     lab = labeled_table(p)
@@ -185,13 +191,13 @@ def scaled_table(p: Pipeline) -> DataFrame:
 
 def split_table(p: Pipeline) -> DataFrame:
     """Scaled rows with their rule label and split."""
-    lab = labeled_table(p)
+    lab = split_rows(p)
     return lab.select(*IDENTITY, *[F.col(f"scaled_{f}").alias(f) for f in FEATURES], TARGET, "split")
 
 
 def training_frame(p: Pipeline) -> DataFrame:
     """Scaled features, label, split and fold, for model fitting."""
-    lab = labeled_table(p)
+    lab = split_rows(p)
     return lab.select(*IDENTITY, *[F.col(f"scaled_{f}").alias(f) for f in FEATURES], TARGET, "split", "fold")
 
 
