@@ -95,7 +95,7 @@ def train_boosted_multiclass(
     return p.read(f"{root}/test_predictions")
 
 
-def grid_search_boosted(spark: SparkSession, tables_dir: str, parallelism: int = 6) -> DataFrame:
+def grid_search_boosted(spark: SparkSession, tables_dir: str, parallelism: int = 8) -> DataFrame:
     """Pick boosted-tree settings by 3-fold cross-validated accuracy on the train
     split (stratified folds), then refit the best on all train rows and save it.
 
