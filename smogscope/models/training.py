@@ -80,6 +80,11 @@ def encode(df: DataFrame, classes: list[str], label: str = TARGET, strict: bool
     return out
 
 
+def decode(index: Column, classes: list[str]) -> Column:
+    """Class name of a 0-based class index."""
+    return F.element_at(F.array(*[F.lit(c) for c in classes]), index.cast("int") + 1)
+
+
 def assemble(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol=VECTOR, handleInvalid="error").transform(df)
 

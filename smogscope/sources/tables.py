@@ -85,3 +85,12 @@ def read_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(stream_path(spark, path or table_path(tables_dir, name)))
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str, timestamp_format: str | None = None) -> DataFrame:
+    """Read a CSV table with a header row and a declared schema (timestamps
+    parsed by the schema; ``timestamp_format`` when they are not ISO text)."""
+    reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
+    return reader.csv(path)

@@ -87,3 +87,24 @@ def test_rules_order_and_strictness(spark):
 def test_scaled_calendar_never_gives_time_labels(spark):
     rows = [(0.0, 0.61, 0.0, 0.0, 0.51, 0.0, 8.0 / 23, 0.3), (0.0, 0.0, 0.9, 0.0, 0.0, 0.9, 0.5, 9.0 / 11)]
     assert _label(spark, rows) == ["Mixed/Other", "Mixed/Other"]
+
+
+def test_csv_round_trip(spark, scratch):
+    from smogscope.sources.sinks import write_csv
+    from smogscope.sources.tables import read_csv_table
+
+    df = spark.createDataFrame([("a, quoted", 1.5, None), ("b", None, 3)], "name STRING, v DOUBLE, n BIGINT")
+    write_csv(df, f"{scratch}/t")
+    back = read_csv_table(spark, f"{scratch}/t", "name STRING, v DOUBLE, n BIGINT")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_pivot_and_coordinates(spark):
+    from smogscope.operators.longform import pivot_pollutants, resolve_coordinates
+
+    df = spark.createDataFrame(
+        [("s", 1.0, None, 9.0, 2.0, "co", 1.0), ("s", 1.0, None, 9.0, 2.0, "co", 3.0), ("s", 1.0, None, 9.0, 2.0, "PM2.5", 5.0)],
+        "name STRING, lat DOUBLE, lon DOUBLE, latitude DOUBLE, longitude DOUBLE, parameter STRING, value DOUBLE",
+    )
+    wide = pivot_pollutants(resolve_coordinates(df), ["name", "latitude", "longitude"]).first()
+    assert (wide.latitude, wide.longitude, wide.co, wide.pm2_5) == (1.0, 2.0, 2.0, None)
