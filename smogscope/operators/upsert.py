@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from smogscope.config import POLLUTANTS, SITE_KEY
 from smogscope.operators.longform import run_day
-from smogscope.sources.sinks import is_complete
+from smogscope.sources.sinks import is_complete, remove_own_folder
 
 KEY = SITE_KEY + ["snapshot_id"]
 COLUMNS = KEY + ["fetch_id", "fetched_at", "timestamp"] + POLLUTANTS
@@ -49,8 +49,11 @@ def merge_air_readings(spark: SparkSession, batch: DataFrame, target: str) -> Da
         spark.read.parquet(merged_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "run_day"
         ).parquet(f"{target}/data")
+        remove_own_folder(spark, merged_path)
     elif days:
         staged.write.mode("overwrite").partitionBy("run_day").parquet(f"{target}/data")
+    # The staging folder was made by this merge; the target keeps only data.
+    remove_own_folder(spark, staging)
     return current_air(spark, target)
 
 

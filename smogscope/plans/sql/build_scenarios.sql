@@ -3,7 +3,7 @@
 WITH subs AS (
   SELECT DISTINCT ON (scenario_id) * FROM scenarios ORDER BY scenario_id
 )
-SELECT s.scenario_id, s.submitted_at, s.preset, coalesce(s.season, p.season, 'Summer') AS season,
+SELECT s.scenario_id, timezone('UTC', s.submitted_at) AS submitted_at, s.preset, coalesce(s.season, p.season, 'Summer') AS season,
   coalesce(CASE WHEN (isnan(s.hour) OR lower(CAST(s.hour AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE s.hour END, p.hour, 12.0) AS hour,
   coalesce(CASE WHEN (isnan(s.day_of_week) OR lower(CAST(s.day_of_week AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE s.day_of_week END, p.day_of_week, 3.0) AS day_of_week,
   coalesce(CASE WHEN (isnan(s.month) OR lower(CAST(s.month AS VARCHAR)) LIKE '%nan%') THEN NULL ELSE s.month END, p.month, 6.0) AS month,

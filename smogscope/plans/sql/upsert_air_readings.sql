@@ -1,7 +1,7 @@
 -- Current air table: per site and run, the fetch with the latest fetched_at
 -- (ties to the larger fetch id) among successful fetches.
 WITH fetched AS (
-  SELECT DISTINCT ON (fetch_id) fetch_id, fetched_at FROM air_responses ORDER BY fetch_id
+  SELECT DISTINCT ON (fetch_id) fetch_id, timezone('UTC', fetched_at) AS fetched_at FROM air_responses ORDER BY fetch_id
 ), parsed AS (
   WITH fetches AS (
     SELECT DISTINCT ON (fetch_id) fetch_id, snapshot_id, name, latitude, longitude, http_status, body

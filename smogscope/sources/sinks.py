@@ -21,6 +21,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created itself (never an input path)."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (``_SUCCESS`` present)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,15 @@ def test_split_rejects_single_row_class(spark):
     with pytest.raises(SplitError):
         stratified_split(_labelled(spark, {"A": 2, "B": 2, "C": 2}), "pollution_source", ["id", "pollution_source"])
     assert F is not None
+
+
+def test_missing_input_table_is_an_error(spark, scratch):
+    import shutil
+
+    from smogscope.plans import collection
+
+    src = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    for t in ["air_responses", "weather_responses", "stations"]:
+        shutil.copy(f"{src}/{t}.parquet", f"{scratch}/{t}.parquet")
+    with pytest.raises(Exception):
+        collection.prepare_readings(spark, scratch).count()
