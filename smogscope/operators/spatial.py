@@ -197,9 +197,23 @@ def count_nearby(sites: DataFrame, features: DataFrame, dist_m: float = SEARCH_R
     sq_cells = squares.select(
         "*", F.explode(_cells("y0", "y1", cell_deg)).alias("cy")
     ).select("*", F.explode(_cells("x0", "x1", cell_deg)).alias("cx"))
+    # A very large feature (a long road, a wide farmland) would explode into
+    # many cells; only cells inside the squares' overall extent can match, so
+    # its cell ranges are clipped to that extent (one scalar aggregate).
+    ext = squares.agg(F.min("y0"), F.max("y1"), F.min("x0"), F.max("x1")).first()
+    if ext[0] is None:
+        return distinct_sites.select(*SITE_KEY, *[F.lit(0).cast("bigint").alias(n) for n in cats])
+    feats = feats.withColumns(
+        {
+            "_fy0": F.greatest(F.col("min_lat"), F.lit(ext[0])),
+            "_fy1": F.least(F.col("max_lat"), F.lit(ext[1])),
+            "_fx0": F.greatest(F.col("min_lon"), F.lit(ext[2])),
+            "_fx1": F.least(F.col("max_lon"), F.lit(ext[3])),
+        }
+    ).where((F.col("_fy0") <= F.col("_fy1")) & (F.col("_fx0") <= F.col("_fx1")))
     ft_cells = feats.select(
-        "*", F.explode(_cells("min_lat", "max_lat", cell_deg)).alias("cy")
-    ).select("*", F.explode(_cells("min_lon", "max_lon", cell_deg)).alias("cx"))
+        "*", F.explode(_cells("_fy0", "_fy1", cell_deg)).alias("cy")
+    ).select("*", F.explode(_cells("_fx0", "_fx1", cell_deg)).alias("cx")).drop("_fy0", "_fy1", "_fx0", "_fx1")
     pairs = sq_cells.join(ft_cells, ["cy", "cx"])
     # Keep each pair once: in the cell holding the low corner of the overlap of
     # the two bounding boxes. The overlap test prefilters the exact test.
