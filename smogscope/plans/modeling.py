@@ -95,7 +95,14 @@ def train_boosted_multiclass(
     return p.read(f"{root}/test_predictions")
 
 
-def grid_search_boosted(spark: SparkSession, tables_dir: str, parallelism: int = 8) -> DataFrame:
+def grid_search_boosted(
+    spark: SparkSession,
+    tables_dir: str,
+    parallelism: int = 8,
+    rounds: list[int] = GRID_ROUNDS,
+    depths: list[int] = GRID_DEPTHS,
+    steps: list[float] = GRID_STEPS,
+) -> DataFrame:
     """Pick boosted-tree settings by 3-fold cross-validated accuracy on the train
     split (stratified folds), then refit the best on all train rows and save it.
 
@@ -103,23 +110,23 @@ def grid_search_boosted(spark: SparkSession, tables_dir: str, parallelism: int =
     Spark jobs over the same persisted training rows.
     """
     p = B.Pipeline(spark, tables_dir)
-    root = "models/grid_search"
+    root = "models/grid_search_" + "_".join(str(x) for x in list(rounds) + list(depths) + list(steps))
     if not p.done(f"{root}/results"):
         train = _split_rows(p, "train")
         classes = T.fit_classes(train)
         rows = T.assemble(T.encode(train, classes)).select(T.VECTOR, T.LABEL_IDX, "fold")
         n_rows = rows.count()
         rows = rows.repartition(T.training_partitions(n_rows, spark.sparkContext.defaultParallelism)).persist()
-        settings = [(r, d, s) for r in GRID_ROUNDS for d in GRID_DEPTHS for s in GRID_STEPS]
+        settings = [(r, d, s) for r in rounds for d in depths for s in steps]
 
         def fold_accuracy(args):
-            (rounds, depth, step), fold = args
+            (n_rounds, depth, step), fold = args
             fit_rows = rows.where(F.col("fold") != fold)
             held = rows.where(F.col("fold") == fold)
-            model = T.fit_boosted(fit_rows, len(classes), rounds, depth, step, parallelism=len(classes))
+            model = T.fit_boosted(fit_rows, len(classes), n_rounds, depth, step, parallelism=len(classes))
             scored = T.predict_indices(held, model)
             r = scored.agg(F.avg((F.col("_pred") == F.col(T.LABEL_IDX)).cast("double"))).first()[0]
-            return (rounds, depth, step), fold, r
+            return (n_rounds, depth, step), fold, r
 
         jobs = [(s, f) for s in settings for f in range(3)]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -66,3 +66,14 @@ def test_batch_job_resumes(spark, tables):
     assert all(r.reused for r in second)
     assert [(r.table_name, r.rows) for r in first] == [(r.table_name, r.rows) for r in second]
 
+
+
+def test_grid_search_mechanics(spark, tables):
+    # A small grid exercises folds, selection and refit; the default grid is larger.
+    rows = modeling.grid_search_boosted(spark, tables, rounds=[3, 2], depths=[2], steps=[0.1, 0.3]).collect()
+    assert len(rows) == 4 and sum(r.chosen for r in rows) == 1
+    best = max(r.mean_accuracy for r in rows)
+    chosen = [r for r in rows if r.chosen][0]
+    tied = sorted((r.rounds, r.depth, r.step) for r in rows if r.mean_accuracy == best)
+    assert (chosen.rounds, chosen.depth, chosen.step) == tied[0]
+    assert all(0 <= r.mean_accuracy <= 1 for r in rows)
