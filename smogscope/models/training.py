@@ -89,11 +89,17 @@ def assemble(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol=VECTOR, handleInvalid="error").transform(df)
 
 
-def training_partitions(n_rows: int, default_parallelism: int, rows_per_partition: int = 100_000) -> int:
-    """Partitions for a training set: enough to spread large inputs, few for
-    small ones (tree fitting runs one job per level, so tiny partitions only
-    add scheduling)."""
-    return max(1, min(default_parallelism * 4, math.ceil(n_rows / rows_per_partition)))
+def forest_partitions(n_rows: int, default_parallelism: int, rows_per_partition: int = 50_000) -> int:
+    """Partitions for forest training: forests are compute-bound, so use every
+    core, and more partitions as the data grows."""
+    return max(default_parallelism, math.ceil(n_rows / rows_per_partition))
+
+
+def boosting_partitions(n_rows: int, rows_per_partition: int = 100_000) -> int:
+    """Partitions for boosted trees: each round is a handful of Spark jobs, so
+    on small data fewer, larger partitions keep the per-round latency low;
+    large data still spreads out."""
+    return max(1, math.ceil(n_rows / rows_per_partition))
 
 
 def prepare_training(train: DataFrame, classes: list[str], weights: bool = False) -> DataFrame:
@@ -106,14 +112,17 @@ def prepare_training(train: DataFrame, classes: list[str], weights: bool = False
         w = F.create_map(*[x for c, s in sizes.items() for x in (F.lit(c), F.lit(n / (k * s)))])
         df = df.withColumn("_weight", F.element_at(w, F.col(LABEL_IDX)))
     n_rows = df.count()
-    parts = training_partitions(n_rows, df.sparkSession.sparkContext.defaultParallelism)
+    parts = forest_partitions(n_rows, df.sparkSession.sparkContext.defaultParallelism)
     return df.select(VECTOR, LABEL_IDX, *(["_weight"] if weights else [])).repartition(parts).persist()
 
 
 def fit_forest(train_vec: DataFrame, weighted: bool = False, num_trees: int = 100, max_depth: int = 30, seed: int = SEED):
+    # Deep trees: caching each row's node id avoids walking every tree from
+    # the root at each level (checkpointed every 10 levels to keep lineage
+    # short), and a larger aggregation buffer splits more nodes per pass.
     rf = RandomForestClassifier(
         featuresCol=VECTOR, labelCol=LABEL_IDX, numTrees=num_trees, maxDepth=max_depth,
-        featureSubsetStrategy="sqrt", seed=seed, maxMemoryInMB=1024,
+        featureSubsetStrategy="sqrt", seed=seed, maxMemoryInMB=2048, cacheNodeIds=True,
     )
     if weighted:
         rf = rf.setWeightCol("_weight")
@@ -126,8 +135,11 @@ def fit_boosted(
 ) -> Boosted:
     """One binary boosted-tree model per class, fit concurrently."""
 
+    n_rows = train_vec.count()
+    rows = train_vec.coalesce(boosting_partitions(n_rows))
+
     def fit_one(c: int) -> GBTClassificationModel:
-        data = train_vec.withColumn("_bin", (F.col(LABEL_IDX) == float(c)).cast("double"))
+        data = rows.withColumn("_bin", (F.col(LABEL_IDX) == float(c)).cast("double"))
         gbt = GBTClassifier(
             featuresCol=VECTOR, labelCol="_bin", maxIter=rounds, maxDepth=depth, stepSize=step, seed=seed,
         )
@@ -139,12 +151,13 @@ def fit_boosted(
 
 
 def fit_ensemble(train_vec: DataFrame, n_classes: int, rounds: int = 100, depth: int = 6, step: float = 0.3) -> Ensemble:
+    """Fit the forest and the per-class boosted models concurrently (boosting
+    rounds are latency-bound, so the forest's work fills the idle cores)."""
     with ThreadPoolExecutor(max_workers=2) as pool:
         forest = pool.submit(fit_forest, train_vec)
         boosted = pool.submit(fit_boosted, train_vec, n_classes, rounds, depth, step)
         return Ensemble(forest.result(), boosted.result())
 
-
 def _argmax(probs: Column) -> Column:
     """Index of the largest probability; ties go to the lower index."""
     best = F.array_max(probs)

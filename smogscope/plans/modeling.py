@@ -116,7 +116,7 @@ def grid_search_boosted(
         classes = T.fit_classes(train)
         rows = T.assemble(T.encode(train, classes)).select(T.VECTOR, T.LABEL_IDX, "fold")
         n_rows = rows.count()
-        rows = rows.repartition(T.training_partitions(n_rows, spark.sparkContext.defaultParallelism)).persist()
+        rows = rows.repartition(T.boosting_partitions(n_rows)).persist()
         settings = [(r, d, s) for r in rounds for d in depths for s in steps]
 
         def fold_accuracy(args):
