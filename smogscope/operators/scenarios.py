@@ -4,7 +4,7 @@ validation and condition tags.
 Scenarios are what-if inputs: 18 feature values and a season. Everything
 here is a projection (plus one de-duplication by ``scenario_id``), so the
 same functions serve a batch table and a stream. The preset table is a fixed
-reference table of a handful of rows.
+lookup table of a handful of rows.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def complete_scenarios(scenarios: DataFrame, presets: DataFrame) -> DataFrame:
         F.col("preset").alias("_pname"), F.col("season").alias("_pseason"),
         *[F.col(f).alias(f"_p_{f}") for f in FEATURES],
     )
-    # The preset table is a fixed reference table (a handful of rows).
+    # The preset table is a fixed lookup table (a handful of rows).
     joined = scenarios.join(F.broadcast(p), scenarios["preset"] == p["_pname"], "left")
     return joined.select(
         "scenario_id", "submitted_at", "preset",

@@ -17,6 +17,8 @@ def _pol(v):
 
 
 def test_prepare_joins_imputes_and_deduplicates(spark):
+    # Made-up fetches: a repeated reading, a missing air time, an epoch in
+    # milliseconds and a null pollutant.
     air = spark.createDataFrame(
         [
             (1, 1, "A", 1.0, 2.0, 1759330851, *_pol(1.0)),

@@ -2,6 +2,8 @@ import datetime as dt
 
 from smogscope.sources import responses as R
 
+# Every response below is made up for the test, including the deliberately
+# broken bodies (truncated JSON, HTML error pages, NaN tokens).
 TS = dt.datetime(2025, 1, 1, 10, 0, 0)
 RESP = "fetch_id BIGINT, snapshot_id BIGINT, name STRING, latitude DOUBLE, longitude DOUBLE, fetched_at TIMESTAMP, http_status INT, body STRING"
 
