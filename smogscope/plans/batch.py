@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogscope.config import FEATURES, SEED, SITE_KEY, TARGET, TEST_SHARE
+from smogscope.config import FEATURES, SEED, TARGET, TEST_SHARE
 from smogscope.functions.aqi import pm25_category
 from smogscope.functions.calendar import calendar_attributes
 from smogscope.functions.rules import label_source
