@@ -69,8 +69,12 @@ def fit_feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    B.scaler_table(B.Pipeline(spark, tables_dir))
-    return B.scaled_table(B.Pipeline(spark, tables_dir))
+    """The 18 features rescaled with the fitted scaler, written as the scaled table."""
+    p = B.Pipeline(spark, tables_dir)
+    B.scaler_table(p)
+    if not p.done("scaled"):
+        B.write_parquet(B.scaled_table(p), p.path("scaled"))
+    return p.read("scaled")
 
 
 def label_and_split(spark: SparkSession, tables_dir: str) -> DataFrame:
