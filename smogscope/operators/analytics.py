@@ -49,7 +49,7 @@ def filter_readings(
     end=None,
     category: str | None = None,
 ) -> DataFrame:
-    """AND of the given conditions; dates are inclusive, the end through its last microsecond."""
+    """AND of the given conditions; start and end dates are inclusive."""
     cond = F.lit(True)
     if site is not None:
         cond = cond & (F.col("name") == F.lit(site))
@@ -57,11 +57,15 @@ def filter_readings(
         cond = cond & (F.col("pollution_source") == F.lit(source))
     if category is not None:
         cond = cond & (F.col("aqi_category") == F.lit(category))
+    # Dates compare on the stored date column (the reading's UTC date), so a
+    # table partitioned by date reads only the dates in range; an inclusive
+    # end date keeps its whole day.
     if start is not None:
-        cond = cond & (F.col("timestamp") >= F.to_timestamp(F.lit(str(start))))
+        cond = cond & (F.col("date") >= F.lit(str(start)).cast("date"))
     if end is not None:
-        cond = cond & (F.col("timestamp") < F.to_timestamp(F.date_add(F.lit(str(end)).cast("date"), 1)))
-    return df.where(F.coalesce(cond, F.lit(False)))
+        cond = cond & (F.col("date") <= F.lit(str(end)).cast("date"))
+    # A null comparison keeps no row, so a null never matches.
+    return df.where(cond)
 
 
 def latest_date(df: DataFrame):

@@ -201,15 +201,23 @@ def training_frame(p: Pipeline) -> DataFrame:
     return lab.select(*IDENTITY, *[F.col(f"scaled_{f}").alias(f) for f in FEATURES], TARGET, "split", "fold")
 
 
+DASHBOARD_COLUMNS = READING_COLUMNS + [TARGET, "date", "day_name", "weekend", "season", "aqi_category"]
+
+
 def dashboard_table(p: Pipeline) -> DataFrame:
-    """Readings with their rule label, calendar attributes and PM2.5 category."""
+    """Readings with their rule label, calendar attributes and PM2.5 category.
+
+    Stored partitioned by date (one file per date), so the dashboard's date
+    filters read only the dates they keep.
+    """
     if not p.done("dashboard"):
         lab = labeled_table(p)
         dash = calendar_attributes(lab.select(*READING_COLUMNS, TARGET)).withColumn(
             "aqi_category", pm25_category(F.col("pm2_5"))
         )
-        write_parquet(dash, p.path("dashboard"))
-    return p.read("dashboard")
+        write_parquet(dash.repartition("date"), p.path("dashboard"), partition_by=["date"])
+    stored = p.read("dashboard")
+    return stored.select(*[F.col(c).cast("date") if c == "date" else F.col(c) for c in DASHBOARD_COLUMNS])
 
 
 def label_counts(p: Pipeline) -> DataFrame:
