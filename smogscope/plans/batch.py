@@ -8,6 +8,9 @@ stopped, and jobs that need the same upstream stage share it.
 
 from __future__ import annotations
 
+import functools
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +31,17 @@ BATCH_INPUTS = ["air_responses", "weather_responses", "map_responses", "stations
 IDENTITY = ["snapshot_id", "name", "latitude", "longitude", "timestamp"]
 
 
+_LOCKS: dict[str, threading.RLock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
 class Pipeline:
-    """Folder layout of one batch run over one input folder."""
+    """Folder layout of one batch run over one input folder.
+
+    Stages of one pipeline folder run one at a time within a process (a
+    re-entrant lock per folder), so jobs started concurrently on the same
+    input share a stage instead of writing it twice.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None):
         configure(spark)
@@ -40,6 +52,11 @@ class Pipeline:
             root = stage_root(spark, "attribution", parts)
         self.root = root.rstrip("/")
 
+    @property
+    def lock(self) -> threading.RLock:
+        with _LOCKS_GUARD:
+            return _LOCKS.setdefault(self.root, threading.RLock())
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -53,6 +70,17 @@ class Pipeline:
         return read_table(self.spark, self.tables_dir, name)
 
 
+def staged(fn):
+    """Run a stage function holding its pipeline's lock."""
+
+    @functools.wraps(fn)
+    def run(p: Pipeline, *args, **kwargs):
+        with p.lock:
+            return fn(p, *args, **kwargs)
+
+    return run
+
+
 def _parse_stage(p: Pipeline, classified: DataFrame, name: str, keep_fetch_time: bool) -> DataFrame:
     """Write parsed responses once (every fetch with its reject reason), then
     derive the quarantine and the de-duplicated table from that, so bodies are
@@ -68,6 +96,7 @@ def _parse_stage(p: Pipeline, classified: DataFrame, name: str, keep_fetch_time:
     return good.dropDuplicates(["fetch_id"])
 
 
+@staged
 def air_stage(p: Pipeline) -> None:
     """Parse air responses: the air table and the quarantine of rejected fetches."""
     if not p.done("air_fetched"):
@@ -75,6 +104,7 @@ def air_stage(p: Pipeline) -> None:
         write_parquet(good, p.path("air_fetched"))
 
 
+@staged
 def weather_stage(p: Pipeline) -> None:
     """Parse weather responses: the weather table and its quarantine."""
     if not p.done("weather"):
@@ -82,6 +112,7 @@ def weather_stage(p: Pipeline) -> None:
         write_parquet(good, p.path("weather"))
 
 
+@staged
 def map_stage(p: Pipeline) -> None:
     """Parse map responses, assemble features and count them near each site."""
     if not p.done("land_use"):
@@ -92,6 +123,7 @@ def map_stage(p: Pipeline) -> None:
         write_parquet(count_nearby(p.table("stations"), p.read("map_features")), p.path("land_use"))
 
 
+@staged
 def collect_observations(p: Pipeline) -> DataFrame:
     """Parse stored air, weather and map responses into the air, weather and
     land-use tables; quarantine rejected responses with a reason; report rows
@@ -135,6 +167,7 @@ def map_features_table(p: Pipeline) -> DataFrame:
     return p.read("map_features")
 
 
+@staged
 def readings_table(p: Pipeline) -> DataFrame:
     """Preparation stage output: one clean reading per site, run and time."""
     if not p.done("readings"):
@@ -143,6 +176,7 @@ def readings_table(p: Pipeline) -> DataFrame:
     return p.read("readings")
 
 
+@staged
 def scaler_table(p: Pipeline) -> DataFrame:
     """The fitted scaler: min and max of each of the 18 features over all readings."""
     if not p.done("scaler"):
@@ -150,6 +184,7 @@ def scaler_table(p: Pipeline) -> DataFrame:
     return p.read("scaler")
 
 
+@staged
 def labeled_table(p: Pipeline, scaled_calendar: bool = False) -> DataFrame:
     """Readings with raw and scaled features side by side and the rule label.
 
@@ -174,6 +209,7 @@ def labeled_table(p: Pipeline, scaled_calendar: bool = False) -> DataFrame:
     return p.read(name)
 
 
+@staged
 def split_rows(p: Pipeline) -> DataFrame:
     """Labelled readings with their train/test split and the fold of each
     train row; raises when the classes cannot be split."""
@@ -204,6 +240,7 @@ def training_frame(p: Pipeline) -> DataFrame:
 DASHBOARD_COLUMNS = READING_COLUMNS + [TARGET, "date", "day_name", "weekend", "season", "aqi_category"]
 
 
+@staged
 def dashboard_table(p: Pipeline) -> DataFrame:
     """Readings with their rule label, calendar attributes and PM2.5 category.
 

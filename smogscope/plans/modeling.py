@@ -61,6 +61,7 @@ def _train_and_save(p: B.Pipeline, root: str, kind: str, fit) -> None:
     write_parquet(table.coalesce(1), p.path(f"{root}/importance"))
 
 
+@B.staged
 def ensure_trained(p: B.Pipeline, root: str = DEFAULT_ROOT) -> str:
     """Train and save the default ensemble unless its outputs are complete."""
     if not p.done(f"{root}/importance"):
