@@ -3,6 +3,7 @@ checkpoints, must end equal to the batch jobs over the whole tables."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from smogscope.operators.longform import long_format_aqi
@@ -37,23 +38,29 @@ def _stage(src_paths, dest):
                 os.link(f"{p}/{f}", f"{dest}/{os.path.basename(p)}-{f}")
 
 
-def test_air_ingest_survives_restart_and_replays(spark, data_dir, scratch):
+@pytest.mark.parametrize(
+    "kind, table, parse, classify",
+    [
+        ("air", "air_responses", R.parse_air, R.classify_air),
+        ("weather", "weather_responses", R.parse_weather, R.classify_weather),
+    ],
+)
+def test_ingest_survives_restart_and_replays(spark, data_dir, scratch, kind, table, parse, classify):
     tables = f"{data_dir}/sf0.001"
-    src = read_table(spark, tables, "air_responses")
+    src = read_table(spark, tables, table)
     # Replay some rows again at the end, as a log replay would.
     replay = src.orderBy("fetch_id").limit(30)
     chunks = _chunks(spark, src.unionByName(replay).withColumn("_o", F.monotonically_increasing_id()), f"{scratch}/chunks", 4, "_o")
-    chunks = [c for c in chunks]
     feed = f"{scratch}/feed"
     _stage(chunks[:2], feed)
-    out = f"{scratch}/air"
-    run_ingest(spark, "air", tables, out, files_per_batch=1, source_path=feed)
+    out = f"{scratch}/{kind}"
+    run_ingest(spark, kind, tables, out, files_per_batch=1, source_path=feed)
     _stage(chunks[2:], feed)
-    got = run_ingest(spark, "air", tables, out, files_per_batch=1, source_path=feed)
-    expected = R.parse_air(src)
+    got = run_ingest(spark, kind, tables, out, files_per_batch=1, source_path=feed)
+    expected = parse(src)
     assert got.count() == expected.count() == got.select("fetch_id").distinct().count()
     assert _rows(got) == _rows(expected)
-    assert spark.read.parquet(f"{out}/quarantine").count() == R.rejected(R.classify_air(src)).count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == R.rejected(classify(src)).count()
 
 
 def test_long_aqi_stream_with_late_rows_equals_batch(spark, data_dir, scratch):
