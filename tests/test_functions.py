@@ -108,3 +108,31 @@ def test_pivot_and_coordinates(spark):
     )
     wide = pivot_pollutants(resolve_coordinates(df), ["name", "latitude", "longitude"]).first()
     assert (wide.latitude, wide.longitude, wide.co, wide.pm2_5) == (1.0, 2.0, 2.0, None)
+
+
+def _py_aqi(x):
+    pts = [(0.0, 0.0), (30.0, 50.0), (60.0, 100.0), (90.0, 200.0), (120.0, 300.0), (250.0, 400.0)]
+    for (x0, y0), (x1, y1) in zip(pts, pts[1:]):
+        if x <= x1:
+            return y0 + (x - x0) * (y1 - y0) / (x1 - x0)
+    return 400.0 + (x - 250.0) * 100.0 / 130.0
+
+
+def test_aqi_matches_a_plain_python_index(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.floats(min_value=-50, max_value=2000, allow_nan=False))
+    def collect(x):
+        values.append(x)
+
+    collect()
+    df = spark.createDataFrame([(v,) for v in values], "pm DOUBLE")
+    rows = df.select("pm", aqi_index(F.col("pm")).alias("a")).select("pm", "a", aqi_band(F.col("a")).alias("b")).collect()
+    bands = [(50, "Good"), (100, "Satisfactory"), (200, "Moderate"), (300, "Poor"), (400, "Very Poor")]
+    for r in rows:
+        assert r.a == pytest.approx(_py_aqi(r.pm), rel=1e-12, abs=1e-9)
+        assert r.b == next((name for bound, name in bands if r.a <= bound), "Severe")
