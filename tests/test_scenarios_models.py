@@ -135,3 +135,18 @@ def test_top_sources_and_factors(spark):
     fac = S.decision_factors(df, imp).orderBy("position").collect()
     assert [r.feature for r in fac] == ["hour", "roads_count", "industrial_count", "agriculture_count", "dumps_count"]
     assert fac[0].impact == pytest.approx(1.0)
+
+
+def test_condition_tag_boundaries(spark):
+    hours = [0.0, 6.0, 6.5, 7.0, 9.0, 9.5, 17.0, 19.0, 19.5, 20.0, 12.0]
+    rows = []
+    for i, h in enumerate(hours):
+        vals = dict(zip(FEATURES, [h, 3.0, 6.0, 0.0, 80.0, 1.0] + [0.3] * 12))
+        rows.append((i, None, None, "Summer", *[vals[f] for f in FEATURES]))
+    tags = {r.scenario_id: r for r in O.condition_tags(spark.createDataFrame(rows, SCEN)).collect()}
+    assert [tags[i].hour_tag for i in range(len(hours))] == [
+        "night", "night", None, "morning rush", "morning rush", None, "evening commute", "evening commute", None,
+        "night", None,
+    ]
+    # Thresholds are strict: 0 C, 80 % and 1 m/s get no tag.
+    assert (tags[0].temperature_tag, tags[0].humidity_tag, tags[0].wind_tag) == (None, None, None)
