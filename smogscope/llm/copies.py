@@ -36,6 +36,8 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with the copies of all. Holds back the last digest until the next batch."""
     held = None
     for batch in batches:
+        # Batches from different steps differ in which columns are declared without nulls.
+        batch = pa.RecordBatch.from_arrays(batch.columns, names=batch.schema.names)
         if held is not None:
             batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
         if not batch.num_rows:
