@@ -88,9 +88,8 @@ def _spell(tree, spellings: set) -> set:
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """(trigram, at) for each of the trigrams a document's text holds in any case."""
-    low = F.lower(F.col("doc.text"))
-    held = F.array_compact(F.array(*[F.when(F.contains(low, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return docs.select("at", held.alias("held")).select("at", F.explode("held").alias("trigram"))
+    held = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in trigrams]))
+    return docs.select("at", F.lower("doc.text").alias("low")).select("at", F.explode(held).alias("trigram"))
 
 
 def candidates(index: DataFrame, rules: list[Rule]) -> DataFrame:
