@@ -55,7 +55,7 @@ def permute(values: np.ndarray, size: int, key: int) -> np.ndarray:
 _SEQUENCE = "slot BIGINT, doc_ids ARRAY<BIGINT>, n_tokens INT, ids BINARY"
 
 
-def _string_together(vocabulary: str, tokens: int, size: int, key: int):
+def _string_together(vocabulary: str, tokens: int, size: int, key: int, width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(vocabulary)
         number = TaskContext.get().partitionId() << TASK_BITS
@@ -65,7 +65,7 @@ def _string_together(vocabulary: str, tokens: int, size: int, key: int):
             nonlocal number
             slots = permute(np.arange(number, number + len(blocks)), size, key)
             number += len(blocks)
-            padded = [np.pad(b, (0, tokens - len(b)), constant_values=END_OF_TEXT).tobytes() for b in blocks]
+            padded = [np.pad(b, (0, tokens - len(b)), constant_values=END_OF_TEXT).astype(f"<u{width}").tobytes() for b in blocks]
             return pa.RecordBatch.from_arrays(
                 [pa.array(slots), pa.array(owners, pa.list_(pa.int64())), pa.array([len(b) for b in blocks], pa.int32()), pa.array(padded, pa.binary())],
                 names=["slot", "doc_ids", "n_tokens", "ids"],
@@ -92,7 +92,7 @@ def _string_together(vocabulary: str, tokens: int, size: int, key: int):
     return cut
 
 
-def _write_shards(folder: str, width: int):
+def _write_shards(folder: str):
     """Write each task's sequences, which come sorted by slot, as one file;
     return where each went. The file appears under its name only when whole,
     so a task that runs twice leaves the same file."""
@@ -110,9 +110,8 @@ def _write_shards(folder: str, width: int):
                 out = files.open_output_stream(partial)
             sums = []
             for ids in batch.column("ids"):
-                data = np.frombuffer(ids.as_buffer(), dtype="<u4").astype(f"<u{width}").tobytes()
-                out.write(data)
-                sums.append(zlib.crc32(data))
+                out.write(ids.as_buffer())
+                sums.append(zlib.crc32(ids.as_buffer()))
             n = batch.num_rows
             yield pa.RecordBatch.from_arrays(
                 [batch.column("shard"), pa.array(np.arange(record, record + n)), batch.column("doc_ids"), batch.column("n_tokens"), pa.array(sums, pa.int64())],
@@ -145,12 +144,12 @@ def write_training_order(
     size = max(1, texts.rdd.getNumPartitions()) << TASK_BITS
     width = 2 if vocabulary_size(vocabulary) <= 1 << 16 else 4
     ordered = (
-        texts.mapInArrow(_string_together(vocabulary, tokens, size, key), _SEQUENCE)
+        texts.mapInArrow(_string_together(vocabulary, tokens, size, key, width), _SEQUENCE)
         .withColumn("shard", F.floor(F.col("slot") / F.lit(-(-size // shards))).cast("int"))
         .repartitionById(shards, "shard").sortWithinPartitions("slot")
     )
     index = stored(
-        ordered.mapInArrow(_write_shards(folder, width), "shard INT, record BIGINT, doc_ids ARRAY<BIGINT>, n_tokens INT, crc32 BIGINT"),
+        ordered.mapInArrow(_write_shards(folder), "shard INT, record BIGINT, doc_ids ARRAY<BIGINT>, n_tokens INT, crc32 BIGINT"),
         "shard-index",
     )
     # One row per shard.
