@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogscope.llm.rows import hashed_sample
 from smogscope.llm.textbytes import LOWER, GramPresence, Text, chunks
 
 GRAM_SIZES = (1, 2, 3)
@@ -71,11 +72,8 @@ def train_language(docs: DataFrame, may_learn: Column, max_rows: int = TRAINING_
     """Fit on at most ``max_rows`` documents with a language, those of smallest
     hashed id. Texts that are null or without a letter teach nothing; None
     when no row is left."""
-    rows = (
-        docs.where(may_learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("text", "lang", F.xxhash64("doc_id", "text").alias("turn")).orderBy("turn").limit(max_rows)
-        .select("text", "lang").toArrow()
-    )
+    known = docs.where(may_learn & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
+    rows = hashed_sample(known, ["doc_id"], max_rows).where(F.col("text").rlike(r"\p{L}")).select("text", "lang").toArrow()
     if not rows.num_rows:
         return None
     whole = pa.RecordBatch.from_arrays([rows["text"].cast(pa.large_string()).combine_chunks(), rows["lang"].combine_chunks()], names=["text", "lang"])

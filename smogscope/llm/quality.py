@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogscope.llm.rows import hashed_sample
 from smogscope.llm.textbytes import GramPresence, Text, chunks, find_words, range_hashes
 
 GRAM_SIZES = (3, 4)
@@ -104,11 +105,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
     its larger label. Without labels of both classes the model knows only the
     share of label 1.
     """
-    chosen = (
-        labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
-        .groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    )
+    known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    chosen = hashed_sample(known, ["doc_id"], max_rows)
     found = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
         .mapInArrow(_training_features, "label INT, grams ARRAY<INT>").toArrow()

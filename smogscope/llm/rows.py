@@ -24,6 +24,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(df: DataFrame, columns: list[str], size: int) -> DataFrame:
+    """At most ``size`` rows, those whose hash of ``columns`` is smallest. Most
+    others are left out before the sort, so few rows meet in its last task."""
+    total = df.count()
+    turn = F.xxhash64(*columns)
+    if total > 2 * size:
+        df = df.where(F.pmod(turn, F.lit(total)) < 2 * size)
+    return df.orderBy(F.pmod(turn, F.lit(max(1, total))), turn, *columns).limit(size)
+
+
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents of addressed ``rows`` but those at the addresses ``dropped``."""
     return rows.join(dropped.select("at"), "at", "left_anti").select("doc.*")
