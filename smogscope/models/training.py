@@ -89,10 +89,10 @@ def assemble(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol=VECTOR, handleInvalid="error").transform(df)
 
 
-def forest_partitions(n_rows: int, default_parallelism: int, rows_per_partition: int = 50_000) -> int:
-    """Partitions for forest training: forests are compute-bound, so use every
-    core, and more partitions as the data grows."""
-    return max(default_parallelism, math.ceil(n_rows / rows_per_partition))
+def forest_partitions(n_rows: int, rows_per_partition: int = 50_000) -> int:
+    """Partitions for forest training. Rows are sampled per partition, so the
+    number depends on the rows alone and the trees are the same on any cluster."""
+    return max(8, math.ceil(n_rows / rows_per_partition))
 
 
 def boosting_partitions(n_rows: int, rows_per_partition: int = 100_000) -> int:
@@ -112,8 +112,9 @@ def prepare_training(train: DataFrame, classes: list[str], weights: bool = False
         w = F.create_map(*[x for c, s in sizes.items() for x in (F.lit(c), F.lit(n / (k * s)))])
         df = df.withColumn("_weight", F.element_at(w, F.col(LABEL_IDX)))
     n_rows = df.count()
-    parts = forest_partitions(n_rows, df.sparkSession.sparkContext.defaultParallelism)
-    return df.select(VECTOR, LABEL_IDX, *(["_weight"] if weights else [])).repartition(parts).persist()
+    place = F.xxhash64(LABEL_IDX, *FEATURES)
+    rows = df.withColumn("_place", place).repartition(forest_partitions(n_rows), "_place")
+    return rows.sortWithinPartitions("_place", *FEATURES).select(VECTOR, LABEL_IDX, *(["_weight"] if weights else [])).persist()
 
 
 def fit_forest(train_vec: DataFrame, weighted: bool = False, num_trees: int = 100, max_depth: int = 30, seed: int = SEED):

@@ -145,12 +145,12 @@ def _touches_square() -> F.Column:
 def site_squares(sites: DataFrame, dist_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Search square per site: latitude +- h, longitude +- h / cos(latitude).
 
-    Sites whose square would reach a pole are rejected. A square crossing the
+    Near a pole the square spans every longitude. A square crossing the
     antimeridian gets a second copy shifted by 360 degrees so both sides match.
     """
     h = half_height_deg(dist_m)
-    w = F.lit(h) / F.cos(F.radians("latitude"))
-    base = sites.where(F.abs(F.col("latitude")) + F.lit(h) < 90).select(
+    w = F.least(F.lit(180.0), F.lit(h) / F.greatest(F.lit(1e-9), F.cos(F.radians("latitude"))))
+    base = sites.select(
         *SITE_KEY,
         (F.col("longitude") - w).alias("x0"),
         (F.col("longitude") + w).alias("x1"),

@@ -18,7 +18,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
+# Hash buckets of a class, as a power of two: this many, and more for large inputs.
+MIN_BUCKET_BITS = 10
+BUCKET_ROWS = 1_000_000
 
 
 class SplitError(ValueError):
@@ -49,11 +51,16 @@ def check_splittable(class_sizes: dict[str, int], quota: dict[str, int]) -> None
         raise SplitError(f"test ({n_test}) and train ({n_train}) need at least {k} rows each")
 
 
-def class_ranks(df: DataFrame, label: str, key: list[str], seed: int) -> DataFrame:
-    """Add ``_rank``: 1-based position of each row within its class in seeded-hash order."""
+def class_ranks(df: DataFrame, label: str, key: list[str], seed: int, largest: int = 0) -> DataFrame:
+    """Add ``_rank``: 1-based position of each row within its class in seeded-hash order.
+
+    ``largest`` is the size of the largest class. Buckets are leading bits of
+    the hash, so their number does not change the ranks.
+    """
+    bits = max(MIN_BUCKET_BITS, (largest // BUCKET_ROWS).bit_length())
     h = F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in key])
     ranked = df.withColumn("_h", h).withColumn(
-        "_bucket", F.pmod(F.shiftrightunsigned(F.col("_h"), 54), F.lit(BUCKETS))
+        "_bucket", F.shiftrightunsigned(F.col("_h"), 64 - bits)
     )
     counts = ranked.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -62,9 +69,8 @@ def class_ranks(df: DataFrame, label: str, key: list[str], seed: int) -> DataFra
     )
     inner = Window.partitionBy(label, "_bucket").orderBy("_h", *key)
     local = ranked.withColumn("_local", F.row_number().over(inner))
-    # The offsets table has at most classes x BUCKETS rows.
     return (
-        local.join(F.broadcast(offsets), [label, "_bucket"])
+        local.join(offsets, [label, "_bucket"])
         .withColumn("_rank", F.col("_offset") + F.col("_local"))
         .drop("_h", "_bucket", "_local", "_offset")
     )
@@ -84,7 +90,7 @@ def stratified_split(
     quota = holdout_quotas(sizes, share)
     check_splittable(sizes, quota)
     q = F.create_map(*[x for c, v in quota.items() for x in (F.lit(c), F.lit(v))])
-    ranked = class_ranks(df, label, key, seed)
+    ranked = class_ranks(df, label, key, seed, max(sizes.values()))
     cut = F.element_at(q, F.col(label))
     is_test = F.col("_rank") <= cut
     return ranked.withColumns(

@@ -36,16 +36,16 @@ def merge_air_readings(spark: SparkSession, batch: DataFrame, target: str) -> Da
     """Merge ``batch`` (parsed fetches with ``fetched_at``) into the table at ``target``."""
     incoming = best_per_key(batch.select(*COLUMNS)).withColumn("run_day", run_day(F.col("snapshot_id")))
     staging = f"{target}/_staging/{uuid.uuid4().hex}"
-    # Writers partition by day of runs; repartitioning on it first gives one
-    # file per day instead of one per task and day.
-    incoming.repartition("run_day").write.mode("overwrite").partitionBy("run_day").parquet(staging)
+    # Writers partition by day of runs; rebalancing on it first gives few files
+    # per day, and splits a day that holds very many rows.
+    incoming.hint("rebalance", "run_day").write.mode("overwrite").partitionBy("run_day").parquet(staging)
     staged = spark.read.parquet(staging)
     days = [r[0] for r in staged.select("run_day").distinct().collect()]
     if days and is_complete(spark, f"{target}/data"):
         stored = spark.read.parquet(f"{target}/data").where(F.col("run_day").isin(days))
         combined = best_per_key(stored.drop("run_day").unionByName(staged.drop("run_day")))
         merged_path = f"{staging}-merged"
-        combined.withColumn("run_day", run_day(F.col("snapshot_id"))).repartition("run_day").write.mode("overwrite").partitionBy(
+        combined.withColumn("run_day", run_day(F.col("snapshot_id"))).hint("rebalance", "run_day").write.mode("overwrite").partitionBy(
             "run_day"
         ).parquet(merged_path)
         spark.read.parquet(merged_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

@@ -24,10 +24,13 @@ from smogscope.operators.spatial import assemble_features_with_vertices, count_n
 from smogscope.operators.split import stratified_split
 from smogscope.session import configure, stage_root
 from smogscope.sources import responses as R
-from smogscope.sources.sinks import file_signature, is_complete, write_parquet
+from smogscope.sources.sinks import file_signature, is_complete, stored_bytes, write_parquet
 from smogscope.sources.tables import read_table, table_path
 
 BATCH_INPUTS = ["air_responses", "weather_responses", "map_responses", "stations"]
+# Shuffled rows take about so many times the room of the stored input.
+EXPANSION = 4
+PARTITION_BYTES = 128 << 20
 IDENTITY = ["snapshot_id", "name", "latitude", "longitude", "timestamp"]
 
 
@@ -51,6 +54,12 @@ class Pipeline:
             parts = [tables_dir] + [file_signature(spark, table_path(tables_dir, t)) for t in BATCH_INPUTS]
             root = stage_root(spark, "attribution", parts)
         self.root = root.rstrip("/")
+        # Adaptive execution merges small shuffle partitions but never adds any.
+        size = sum(stored_bytes(spark, table_path(tables_dir, t)) for t in BATCH_INPUTS)
+        least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.conf.set(
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum", max(least, size * EXPANSION // PARTITION_BYTES)
+        )
 
     @property
     def lock(self) -> threading.RLock:
@@ -244,7 +253,7 @@ DASHBOARD_COLUMNS = READING_COLUMNS + [TARGET, "date", "day_name", "weekend", "s
 def dashboard_table(p: Pipeline) -> DataFrame:
     """Readings with their rule label, calendar attributes and PM2.5 category.
 
-    Stored partitioned by date (one file per date), so the dashboard's date
+    Stored partitioned by date (few files per date), so the dashboard's date
     filters read only the dates they keep.
     """
     if not p.done("dashboard"):
@@ -252,7 +261,7 @@ def dashboard_table(p: Pipeline) -> DataFrame:
         dash = calendar_attributes(lab.select(*READING_COLUMNS, TARGET)).withColumn(
             "aqi_category", pm25_category(F.col("pm2_5"))
         )
-        write_parquet(dash.repartition("date"), p.path("dashboard"), partition_by=["date"])
+        write_parquet(dash.hint("rebalance", "date"), p.path("dashboard"), partition_by=["date"])
     stored = p.read("dashboard")
     return stored.select(*[F.col(c).cast("date") if c == "date" else F.col(c) for c in DASHBOARD_COLUMNS])
 

@@ -6,6 +6,7 @@ bundle trained by the batch job over the same folder.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from smogscope.operators import scenarios as O
 from smogscope.plans import batch as B
 from smogscope.plans.modeling import DEFAULT_ROOT, ensure_trained
 from smogscope.session import configure, new_work_dir
-from smogscope.sources.sinks import write_json_lines, write_parquet
-from smogscope.sources.tables import read_table
+from smogscope.sources.sinks import file_signature, write_json_lines, write_parquet
+from smogscope.sources.tables import read_table, table_path
 
 
 def _built(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,10 +47,12 @@ def condition_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> tuple[B.Pipeline, DataFrame]:
-    """Score the scenario table once per pipeline and keep the result."""
+    """Score the scenario table once per pipeline and state of the scenario and
+    preset files, and keep the result."""
     p = B.Pipeline(spark, tables_dir)
     root = ensure_trained(p)
-    name = "scenarios/scored"
+    files = [file_signature(spark, table_path(tables_dir, t)) for t in ("scenarios", "scenario_presets")]
+    name = f"scenarios/scored-{hashlib.sha1('|'.join(files).encode()).hexdigest()[:16]}"
     with p.lock:
         if not p.done(name):
             bundle = load_bundle(spark, root)

@@ -32,6 +32,7 @@ WITH joined AS (
   WHERE name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND timestamp IS NOT NULL
     AND temperature IS NOT NULL AND humidity IS NOT NULL AND wind_speed IS NOT NULL
   GROUP BY name, latitude, longitude, timestamp, temperature, humidity, wind_speed, roads_count, industrial_count, agriculture_count, dumps_count
+  HAVING count(v) > 0
 ), with_aqi AS (
   SELECT *, CASE
     WHEN pm2_5 IS NULL THEN NULL

@@ -61,6 +61,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, label: str, tables_dir: str) -> str:
+    """The folder of a resumable job over one input folder: the same on every
+    call, so a stream finds its checkpoint and a merge its table again. A new
+    run tag starts afresh."""
+    tag = spark.conf.get(RUN_TAG_KEY, "") or ""
+    name = hashlib.sha1(f"{tables_dir.rstrip('/')}\n{tag}".encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/{label}-{name}"
+
+
 @lru_cache(maxsize=1)
 def code_fingerprint() -> str:
     """Digest of the package's source, so stage outputs written by another

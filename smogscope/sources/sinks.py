@@ -33,14 +33,22 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def file_signature(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a file or folder's files, as text."""
+    """Path, length and modification time of a file or of all files below a folder, as text."""
     fs, p = _fs(spark, path)
     parts = []
-    for st in fs.listStatus(p):
-        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
     return "|".join(sorted(parts))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file or of all files below a folder."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     w = df.write.mode("overwrite")
     if partition_by:
