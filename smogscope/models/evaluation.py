@@ -6,7 +6,7 @@ labels), zero-filled over every training class.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -69,3 +69,27 @@ def classification_report(scored: DataFrame, classes: list[str], truth: str = "p
         summary.select("label", "precision", "recall", "f1", F.col("support").cast("bigint").alias("support"))
     )
     return out
+
+
+def mean_auc(scored: DataFrame, truth: str = "pollution_source", buckets: int = 1000) -> float | None:
+    """Mean over classes of the chance that a row of the class has a higher
+    probability for it than another row, ties counting half. Classes that all
+    or no rows belong to are left out; None if that leaves none.
+
+    Rows below each probability are counted within ``buckets`` ranges of it and
+    then over whole ranges, so no class is sorted in one task.
+    """
+    chances = scored.select(F.col(truth).alias("truth"), F.explode("probabilities").alias("label", "p"))
+    own = F.col("truth").eqNullSafe(F.col("label"))
+    values = chances.groupBy("label", F.floor(F.col("p") * buckets).alias("bucket"), "p").agg(
+        F.count(F.when(own, 1)).alias("own"), F.count(F.when(~own, 1)).alias("other")
+    )
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    lower = F.coalesce(F.sum("others").over(before("label").orderBy("bucket")), F.lit(0))
+    ranges = values.groupBy("label", "bucket").agg(F.sum("other").alias("others")).select("label", "bucket", lower.alias("lower"))
+    nearer = F.coalesce(F.sum("other").over(before("label", "bucket").orderBy("p")), F.lit(0))
+    wins = values.withColumn("nearer", nearer).join(ranges, ["label", "bucket"]).groupBy("label").agg(
+        F.sum(F.col("own") * (F.col("lower") + F.col("nearer") + F.col("other") / 2)).alias("wins"),
+        F.sum("own").cast("double").alias("own"), F.sum("other").cast("double").alias("other"),
+    )
+    return wins.where("own > 0 AND other > 0").agg(F.avg(F.col("wins") / (F.col("own") * F.col("other")))).first()[0]

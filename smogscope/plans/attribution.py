@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogscope.config import TARGET
+from smogscope.functions.calendar import day_of_week
+from smogscope.functions.rules import label_source
 from smogscope.plans import batch as B
 from smogscope.plans.modeling import DEFAULT_ROOT, ensure_trained
 from smogscope.sources.sinks import write_parquet
@@ -43,3 +46,19 @@ def run_batch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
         for o in outputs:
             report.append((stage, o, p.read(o).count(), reused, p.path(o)))
     return spark.createDataFrame(report, "stage STRING, table_name STRING, rows BIGINT, reused BOOLEAN, path STRING")
+
+
+def local_time_attribution(spark: SparkSession, tables_dir: str, time_zone: str = "Asia/Kolkata") -> DataFrame:
+    """Every reading's label by the clock of ``time_zone`` beside its label by UTC."""
+    local = F.from_utc_timestamp("timestamp", time_zone)
+    rows = B.labeled_table(B.Pipeline(spark, tables_dir)).withColumns(
+        {
+            "local_date": F.to_date(local), "local_hour": F.hour(local), "local_day_of_week": day_of_week(local),
+            "local_month": F.month(local),
+        }
+    )
+    relabelled = rows.withColumn("local_source", label_source("scaled_", hour_col="local_hour", month_col="local_month"))
+    return relabelled.select(
+        *B.IDENTITY, "local_date", "local_hour", "local_day_of_week", "local_month", F.col(TARGET).alias("utc_source"),
+        "local_source", (F.col(TARGET) != F.col("local_source")).alias("changed"),
+    )

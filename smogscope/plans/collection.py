@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogscope.config import WEATHER
+from smogscope.config import COUNTS, POLLUTANTS, WEATHER
 from smogscope.operators.prepare import approx_medians, exact_medians
+from smogscope.operators.prepare import prepare_readings as prepare
 from smogscope.operators.spatial import FEATURE_COLUMNS
 from smogscope.plans import batch as B
+from smogscope.session import configure
+from smogscope.sources.tables import read_csv_table
 
 
 def parse_air_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +97,16 @@ def build_dashboard_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.dashboard_table(B.Pipeline(spark, tables_dir))
 
 
+def prepare_csv_readings(spark: SparkSession, air_path: str, weather_path: str, land_use_path: str) -> DataFrame:
+    """The preparation stage on collected tables stored as CSV. A missing file
+    or column is an error."""
+    configure(spark)
+    site = "name STRING, latitude DOUBLE, longitude DOUBLE, "
+    doubles = lambda names: ", ".join(f"{c} DOUBLE" for c in names)
+    air = read_csv_table(spark, air_path, f"snapshot_id BIGINT, {site}timestamp BIGINT, {doubles(POLLUTANTS)}")
+    weather = read_csv_table(spark, weather_path, f"snapshot_id BIGINT, {site}timestamp BIGINT, {doubles(WEATHER)}")
+    land_use = read_csv_table(spark, land_use_path, site + ", ".join(f"{c} BIGINT" for c in COUNTS))
+    return prepare(air, weather, land_use)
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogscope.operators import analytics as A
 from smogscope.operators.augment import extend_history
+from smogscope.operators.events import pollution_events as find_events
 from smogscope.plans.batch import Pipeline, dashboard_table
 from smogscope.session import new_work_dir
 from smogscope.sources.sinks import write_csv, write_parquet
@@ -124,3 +125,55 @@ def extended_history(spark: SparkSession, tables_dir: str, seed: int = 42, out_d
     out = out_dir or new_work_dir(spark, "extended-history")
     write_parquet(extend_history(dashboard(spark, tables_dir), seed), out)
     return spark.read.parquet(out)
+
+
+def pollution_events(spark: SparkSession, tables_dir: str, max_gap_hours: float = 24) -> DataFrame:
+    """Each site's periods of unhealthy air and the source most often behind them."""
+    return find_events(dashboard(spark, tables_dir), max_gap_hours)
+
+
+# The tables behind the dashboard, each made from the selected readings alone.
+PUBLISHED = {
+    "pollution_summary": A.summary,
+    "site_stats": A.site_stats,
+    "source_impact": A.source_impact,
+    "source_distribution": A.distribution,
+    "daily_means": A.daily_means,
+    "hourly_profile": A.hourly_profile,
+    "weekday_profile": A.weekday_profile,
+    "source_trend": A.source_trend,
+    "source_site_matrix": A.source_site_matrix,
+    "describe_numeric": A.describe_numeric,
+    "map_center": A.map_center,
+    "heat_grid": A.heat_grid,
+    "top_events": A.top_events,
+}
+
+
+def publish_dashboard(
+    spark: SparkSession,
+    tables_dir: str,
+    site: str | None = None,
+    source: str | None = None,
+    start: str | None = "2025-03-01",
+    end: str | None = "2025-05-31",
+    category: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write every dashboard table for one selection of readings and report their sizes.
+
+    A later run into the same folder replaces the tables; a selection without
+    readings writes nothing.
+    """
+    p = Pipeline(spark, tables_dir)
+    out = out_dir or p.path("published")
+    # Stored once, so that all tables are made from the same rows and none filters again.
+    selected = new_work_dir(spark, "selected-readings")
+    write_parquet(A.filter_readings(dashboard_table(p), site, source, start, end, category), selected)
+    rows = spark.read.parquet(selected)
+    sizes = []
+    if not rows.isEmpty():
+        for name, make in PUBLISHED.items():
+            write_parquet(make(rows), f"{out}/{name}")
+            sizes.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(sizes, "table_name STRING, rows_written BIGINT")

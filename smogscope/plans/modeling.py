@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smogscope.config import FEATURES, TARGET
+from smogscope.config import FEATURES, SITE_KEY, TARGET
 from smogscope.functions.scaling import scaler_ranges
 from smogscope.models import training as T
-from smogscope.models.bundle import load_bundle, save_bundle
-from smogscope.models.evaluation import classification_report, confusion_matrix
+from smogscope.models.bundle import load_bundle, load_bundle_at, save_bundle
+from smogscope.models.evaluation import classification_report, confusion_matrix, mean_auc
 from smogscope.plans import batch as B
+from smogscope.session import new_work_dir
 from smogscope.sources.sinks import write_parquet
 
 PREDICTION_KEEP = ["snapshot_id", "name", "latitude", "longitude", "timestamp", TARGET]
@@ -107,8 +108,9 @@ def grid_search_boosted(
     """Pick boosted-tree settings by 3-fold cross-validated accuracy on the train
     split (stratified folds), then refit the best on all train rows and save it.
 
-    Settings are evaluated concurrently; each fold's fit is a separate set of
-    Spark jobs over the same persisted training rows.
+    Each fold is fitted once per depth and step, for the most rounds; settings
+    with fewer rounds are scored on the same models' first trees. Fits run
+    concurrently over the same persisted training rows.
     """
     p = B.Pipeline(spark, tables_dir)
     root = "models/grid_search_" + "_".join(str(x) for x in list(rounds) + list(depths) + list(steps))
@@ -120,21 +122,20 @@ def grid_search_boosted(
         rows = rows.repartition(T.boosting_partitions(n_rows)).persist()
         settings = [(r, d, s) for r in rounds for d in depths for s in steps]
 
-        def fold_accuracy(args):
-            (n_rounds, depth, step), fold = args
+        def fold_accuracies(args):
+            depth, step, fold = args
             fit_rows = rows.where(F.col("fold") != fold)
             held = rows.where(F.col("fold") == fold)
-            model = T.fit_boosted(fit_rows, len(classes), n_rounds, depth, step, parallelism=len(classes))
-            scored = T.predict_indices(held, model)
-            r = scored.agg(F.avg((F.col("_pred") == F.col(T.LABEL_IDX)).cast("double"))).first()[0]
-            return (n_rounds, depth, step), fold, r
+            model = T.fit_boosted(fit_rows, len(classes), max(rounds), depth, step, parallelism=len(classes))
+            right = F.avg((F.col("_pred") == F.col(T.LABEL_IDX)).cast("double"))
+            return [((n, depth, step), T.predict_indices(held, T.after_rounds(model, n)).agg(right).first()[0]) for n in rounds]
 
-        jobs = [(s, f) for s in settings for f in range(3)]
+        jobs = [(d, s, f) for d in sorted(depths, reverse=True) for s in steps for f in range(3)]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(fold_accuracy, jobs))
+            results = [r for fold in pool.map(fold_accuracies, jobs) for r in fold]
         rows.unpersist()
         acc = {}
-        for s, _, a in results:
+        for s, a in results:
             acc.setdefault(s, []).append(a if a is not None else 0.0)
         means = {s: sum(v) / len(v) for s, v in acc.items()}
         best = sorted(settings, key=lambda s: (-means[s], s[0], s[1], s[2]))[0]
@@ -204,3 +205,109 @@ def overlay_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("loaded", "default").alias("importance"),
         F.when(F.col("loaded").isNotNull(), F.lit("model")).otherwise(F.lit("default")).alias("origin"),
     )
+
+
+# Shown for a metric that was not measured.
+DEFAULT_PERFORMANCE = {
+    "accuracy": 0.87, "precision": 0.85, "recall": 0.83, "f1": 0.84, "auc_roc": 0.91, "training_samples": 15240.0,
+}
+
+
+def model_performance(spark: SparkSession, tables_dir: str, defaults: dict[str, float] = DEFAULT_PERFORMANCE) -> DataFrame:
+    """Metrics of the trained model on the test readings, written beside the
+    model, over ``defaults`` for those not measured."""
+    p = B.Pipeline(spark, tables_dir)
+    root = ensure_trained(p)
+    if not p.done(f"{DEFAULT_ROOT}/performance"):
+        report = {r["label"]: r for r in p.read(f"{DEFAULT_ROOT}/evaluation").where("label IN ('accuracy', 'macro avg')").collect()}
+        macro = report["macro avg"]
+        measured = {
+            "accuracy": report["accuracy"]["f1"], "precision": macro["precision"], "recall": macro["recall"], "f1": macro["f1"],
+            "training_samples": float(_split_rows(p, "train").count()),
+            "auc_roc": mean_auc(p.read(f"{DEFAULT_ROOT}/test_predictions")),
+        }
+        known = [(name, value) for name, value in measured.items() if value is not None]
+        write_parquet(spark.createDataFrame(known, "metric STRING, value DOUBLE").coalesce(1), f"{root}/performance")
+    measured = {r["metric"]: r["value"] for r in p.read(f"{DEFAULT_ROOT}/performance").collect()}
+    rows = [(name, float(value), "model" if name in measured else "default") for name, value in {**defaults, **measured}.items()]
+    return spark.createDataFrame(rows, "metric STRING, value DOUBLE, origin STRING")
+
+
+# Candidates for production; of equally accurate ones the first is taken.
+CANDIDATES = {
+    "boosted": (train_boosted_multiclass, "models/boosted_100_6_0.3", "standard"),
+    "ensemble": (train_ensemble, DEFAULT_ROOT, "ensemble"),
+    "weighted_forest": (train_weighted_forest, "models/weighted_forest", "standard"),
+}
+PRODUCTION = "models/production"
+
+
+def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the trained models on the test readings and save the most
+    accurate one, with its class list and scaler, as the production bundle."""
+    p = B.Pipeline(spark, tables_dir)
+    if not p.done(f"{PRODUCTION}/comparison"):
+        figures = {}
+        for name, (train, root, _) in CANDIDATES.items():
+            train(spark, tables_dir)
+            report = {r["label"]: r for r in p.read(f"{root}/evaluation").collect()}
+            accuracy = report["accuracy"]
+            figures[name] = (accuracy["support"], accuracy["f1"], report["macro avg"]["f1"], report["weighted avg"]["f1"])
+        best = max(figures, key=lambda name: figures[name][1])
+        _, root, folder = CANDIDATES[best]
+        save_bundle(spark, load_bundle_at(spark, p.path(f"{root}/{folder}")), p.path(f"{PRODUCTION}/standard"))
+        table = spark.createDataFrame(
+            [(name, *values, name == best) for name, values in figures.items()],
+            "model STRING, test_readings BIGINT, accuracy DOUBLE, macro_f1 DOUBLE, weighted_f1 DOUBLE, chosen BOOLEAN",
+        )
+        write_parquet(table.coalesce(1), p.path(f"{PRODUCTION}/comparison"))
+    return p.read(f"{PRODUCTION}/comparison")
+
+
+def spatial_validation(
+    spark: SparkSession, tables_dir: str, block_degrees: float = 1.0, folds: int = 5, parallelism: int = 5, fit=T.fit_ensemble
+) -> DataFrame:
+    """Accuracy per geographic block of a model fitted without the block's fold.
+
+    Blocks are dealt to folds in order of their readings, so folds are about
+    equally large. Fewer than two blocks give no row.
+    """
+    p = B.Pipeline(spark, tables_dir)
+    block = ["block_lat", "block_lon"]
+    rows = B.training_frame(p).withColumns(
+        {f"block_{short}": F.floor(F.col(name) / block_degrees).cast("long") for short, name in (("lat", "latitude"), ("lon", "longitude"))}
+    )
+    # One row per block of the map, however many readings there are.
+    sizes = rows.groupBy(*block).agg(F.count("*").alias("readings"), F.count_distinct(*SITE_KEY).alias("sites"))
+    turn = F.row_number().over(Window.orderBy(F.col("readings").desc(), *block)) - 1
+    folder = new_work_dir(spark, "spatial-validation")
+    write_parquet(sizes.withColumn("fold", (turn % folds + 1).cast("int")), f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    used = sorted(r[0] for r in blocks.select("fold").distinct().collect())
+    result = "block_lat BIGINT, block_lon BIGINT, fold INT, sites BIGINT, readings BIGINT, correct BIGINT, accuracy DOUBLE"
+    if len(used) < 2:
+        return spark.createDataFrame([], result)
+    write_parquet(rows.drop("fold").join(blocks.select(*block, "fold"), block), f"{folder}/rows")
+    dealt = spark.read.parquet(f"{folder}/rows")
+
+    def count_correct(fold: int) -> None:
+        train, held = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
+        classes = T.fit_classes(train)
+        if len(classes) == 1:
+            scored = held.select(*block, TARGET, F.lit(classes[0]).alias("predicted_source"))
+        else:
+            vec = T.prepare_training(train, classes)
+            try:
+                model = fit(vec, len(classes))
+            finally:
+                vec.unpersist()
+            scored = T.predict(held, T.Bundle("ensemble", model, classes, {}), [*block, TARGET])
+        right = F.count(F.when(F.col("predicted_source") == F.col(TARGET), 1)).alias("correct")
+        write_parquet(scored.groupBy(*block).agg(right), f"{folder}/correct/{fold}")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(count_correct, used))
+    correct = spark.read.parquet(*[f"{folder}/correct/{fold}" for fold in used])
+    return blocks.join(correct, block).select(
+        *block, "fold", "sites", "readings", "correct", (F.col("correct") / F.col("readings")).alias("accuracy")
+    )

@@ -7,7 +7,8 @@ interrupted write and is recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,6 +62,28 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+# How texts are written in CSV tables, so that no field spans lines and a null
+# stays apart from any text: each pair is what a text holds and what is written.
+CSV_NULL = "\\N"
+CSV_ESCAPES = [("\\", "\\-"), ("\n", "\\n"), ("\r", "\\r")]
+CSV_FORMAT = {
+    "header": True, "escape": '"', "nullValue": CSV_NULL, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """A table as CSV files that ``read_csv_table`` reads back value for value."""
+
+    def escaped(name: str) -> Column:
+        text = F.col(name)
+        for held, written in CSV_ESCAPES:
+            text = F.replace(text, F.lit(held), F.lit(written))
+        return text.alias(name)
+
+    columns = [escaped(name) if kind == "string" else F.col(name) for name, kind in df.dtypes]
+    df.select(*columns).write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+
+
 def write_json_lines(df: DataFrame, path: str, column: str) -> None:
     """One JSON document per line from a string column holding JSON text."""
     df.select(column).write.mode("overwrite").text(path)

@@ -6,7 +6,11 @@ changed or missing column fails at the scan instead of deep inside a job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
+
+from smogscope.sources.sinks import CSV_ESCAPES, CSV_FORMAT
 
 _FEATURE_DDL = ", ".join(
     f"{c} DOUBLE"
@@ -87,10 +91,19 @@ def read_stream(
     return reader.parquet(stream_path(spark, path or table_path(tables_dir, name)))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: str, timestamp_format: str | None = None) -> DataFrame:
-    """Read a CSV table with a header row and a declared schema (timestamps
-    parsed by the schema; ``timestamp_format`` when they are not ISO text)."""
-    reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-    if timestamp_format:
-        reader = reader.option("timestampFormat", timestamp_format)
-    return reader.csv(path)
+def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a CSV table, as ``write_csv_table`` writes it, with declared types.
+
+    Columns are found by their header names, in any order; a missing one raises,
+    as does a value that is not of its type.
+    """
+    raw = spark.read.options(**CSV_FORMAT).csv(path)
+
+    def typed(name: str, kind: DataType) -> Column:
+        value = F.col(f"`{name}`")
+        if isinstance(kind, StringType):
+            for held, written in reversed(CSV_ESCAPES):
+                value = F.replace(value, F.lit(written), F.lit(held))
+        return value.cast(kind).alias(name)
+
+    return raw.select(*[typed(f.name, f.dataType) for f in StructType.fromDDL(schema)])
