@@ -109,14 +109,16 @@ def deduplicate_runs(df: DataFrame, run_col: str = "snapshot_id") -> DataFrame:
 
 
 def prepare_readings(air: DataFrame, weather: DataFrame, land_use: DataFrame) -> DataFrame:
-    """Join, resolve time, impute weather medians, fill counts, drop incomplete
-    rows, deduplicate and add calendar fields."""
+    """Join, resolve time, impute weather medians and clean."""
     joined = resolve_time(join_readings(air, weather, land_use))
-    medians = exact_medians(joined, WEATHER)
-    cleaned = fill_counts(impute(joined, medians))
-    cleaned = drop_incomplete(cleaned)
-    deduped = deduplicate_runs(cleaned)
-    return time_features(deduped).select(*READING_COLUMNS)
+    return clean_readings(joined, exact_medians(joined, WEATHER))
+
+
+def clean_readings(joined: DataFrame, medians: dict[str, float | None]) -> DataFrame:
+    """Joined rows imputed with the given weather medians: fill counts, drop
+    incomplete rows, deduplicate and add calendar fields."""
+    cleaned = drop_incomplete(fill_counts(impute(joined, medians)))
+    return time_features(deduplicate_runs(cleaned)).select(*READING_COLUMNS)
 
 
 def select_features(df: DataFrame, features: list[str] | None = None, target: str | None = "pollution_source") -> DataFrame:

@@ -14,12 +14,12 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogscope.config import FEATURES, SEED, TARGET, TEST_SHARE
+from smogscope.config import FEATURES, RULE_SOURCES, SEED, TARGET, TEST_SHARE, WEATHER
 from smogscope.functions.aqi import pm25_category
 from smogscope.functions.calendar import calendar_attributes
 from smogscope.functions.rules import label_source
 from smogscope.functions.scaling import apply_minmax, fit_minmax, scaler_ranges
-from smogscope.operators.prepare import READING_COLUMNS, prepare_readings
+from smogscope.operators.prepare import READING_COLUMNS, clean_readings, exact_medians, join_readings, resolve_time
 from smogscope.operators.spatial import assemble_features_with_vertices, count_nearby
 from smogscope.operators.split import stratified_split
 from smogscope.session import configure, stage_root
@@ -176,12 +176,30 @@ def map_features_table(p: Pipeline) -> DataFrame:
     return p.read("map_features")
 
 
+@staged
+def joined_table(p: Pipeline) -> DataFrame:
+    """Air rows with their weather and land use, stored because both the
+    medians and the readings are taken from them."""
+    if not p.done("joined"):
+        write_parquet(resolve_time(join_readings(air_table(p), weather_table(p), land_use_table(p))), p.path("joined"))
+    return p.read("joined")
+
+
+@staged
+def weather_fill(p: Pipeline) -> dict[str, float | None]:
+    """The weather medians that stand in for missing measures."""
+    if not p.done("weather_fill"):
+        medians = exact_medians(joined_table(p), WEATHER)
+        row = p.spark.createDataFrame([tuple(medians[m] for m in WEATHER)], ", ".join(f"{m} DOUBLE" for m in WEATHER))
+        write_parquet(row.coalesce(1), p.path("weather_fill"))
+    return p.read("weather_fill").first().asDict()
+
+
 @staged
 def readings_table(p: Pipeline) -> DataFrame:
     """Preparation stage output: one clean reading per site, run and time."""
     if not p.done("readings"):
-        readings = prepare_readings(air_table(p), weather_table(p), land_use_table(p))
-        write_parquet(readings, p.path("readings"))
+        write_parquet(clean_readings(joined_table(p), weather_fill(p)), p.path("readings"))
     return p.read("readings")
 
 
@@ -194,28 +212,24 @@ def scaler_table(p: Pipeline) -> DataFrame:
 
 
 @staged
-def labeled_table(p: Pipeline, scaled_calendar: bool = False) -> DataFrame:
+def labeled_table(p: Pipeline) -> DataFrame:
     """Readings with raw and scaled features side by side and the rule label.
 
     Keeping both forms on one row lets the dashboard take labels without
     joining back to the readings.
     """
-    name = "labeled_scaled_calendar" if scaled_calendar else "labeled"
-    if not p.done(name):
+    if not p.done("labeled"):
         readings = readings_table(p)
         ranges = scaler_ranges(scaler_table(p))
         scaled = readings.select(
             *readings.columns, *[F.col(f).alias(f"scaled_{f}") for f in FEATURES]
         )
         scaled = apply_minmax(scaled, {f"scaled_{f}": ranges[f] for f in FEATURES})
-        cal = "scaled_" if scaled_calendar else ""
         # The rules test scaled pollutants and counts; hour and month are the
-        # reading's clock and calendar values unless ``scaled_calendar``.
-        labeled = scaled.withColumn(
-            TARGET, label_source(prefix="scaled_", hour_col=f"{cal}hour", month_col=f"{cal}month")
-        )
-        write_parquet(labeled, p.path(name))
-    return p.read(name)
+        # reading's clock and calendar values.
+        labeled = scaled.withColumn(TARGET, label_source(prefix="scaled_", hour_col="hour", month_col="month"))
+        write_parquet(labeled, p.path("labeled"))
+    return p.read("labeled")
 
 
 @staged
@@ -268,14 +282,11 @@ def dashboard_table(p: Pipeline) -> DataFrame:
 
 def label_counts(p: Pipeline) -> DataFrame:
     """Rows per label under raw-calendar and scaled-calendar rules, zeros included."""
-    from smogscope.config import RULE_SOURCES
-
-    raw = labeled_table(p).groupBy(TARGET).agg(F.count(F.lit(1)).alias("raw_calendar_count"))
-    scaled = labeled_table(p, scaled_calendar=True).groupBy(TARGET).agg(
-        F.count(F.lit(1)).alias("scaled_calendar_count")
-    )
+    by_scaled = label_source(prefix="scaled_", hour_col="scaled_hour", month_col="scaled_month")
+    pairs = labeled_table(p).groupBy(F.col(TARGET).alias("raw"), by_scaled.alias("scaled")).count()
+    # One row per pair of labels: summing them again for each label costs nothing.
     labels = p.spark.createDataFrame([(s,) for s in RULE_SOURCES], f"{TARGET} STRING")
-    return (
-        F.broadcast(labels).join(raw, TARGET, "left").join(scaled, TARGET, "left")
-        .fillna(0, subset=["raw_calendar_count", "scaled_calendar_count"])
-    )
+    for side in ("raw", "scaled"):
+        sizes = pairs.groupBy(F.col(side).alias(TARGET)).agg(F.sum("count").alias(f"{side}_calendar_count"))
+        labels = labels.join(sizes, TARGET, "left")
+    return labels.fillna(0)
