@@ -4,7 +4,9 @@ equality, stream-versus-batch scoring and resumption of the batch job."""
 import pytest
 
 
-from smogscope.plans import attribution, modeling, scenarios, streams
+from smogscope.models.bundle import load_bundle
+from smogscope.plans import attribution, batch, modeling, scenarios, streams
+from smogscope.streaming.attribution import run_attribution
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +79,33 @@ def test_grid_search_mechanics(spark, tables):
     tied = sorted((r.rounds, r.depth, r.step) for r in rows if r.mean_accuracy == best)
     assert (chosen.rounds, chosen.depth, chosen.step) == tied[0]
     assert all(0 <= r.mean_accuracy <= 1 for r in rows)
+
+
+def test_live_attribution_equals_batch_in_any_arrival_order(spark, tables, scratch):
+    p = batch.Pipeline(spark, tables)
+    bundle = load_bundle(spark, modeling.ensure_trained(p))
+    air, weather = p.table("air_responses"), p.table("weather_responses")
+    feeds = {"air_path": f"{scratch}/air", "weather_path": f"{scratch}/weather"}
+
+    def arrive(air_part, weather_part):
+        for rows, path in ((air_part, feeds["air_path"]), (weather_part, feeds["weather_path"])):
+            rows.coalesce(1).write.mode("append").parquet(path)
+
+    def run():
+        return run_attribution(
+            spark, tables, bundle, batch.weather_fill(p), batch.land_use_table(p), out_dir=f"{scratch}/out", files_per_batch=1, **feeds
+        )
+
+    arrive(air.where("fetch_id % 2 = 0"), weather.where("fetch_id % 3 = 0"))
+    early = run().count()
+    # The rest comes with a replay of some fetches.
+    arrive(air.where("fetch_id % 2 = 1 OR fetch_id % 10 = 0"), weather.where("fetch_id % 3 > 0"))
+    live = run()
+    key = ["snapshot_id", "name", "latitude", "longitude", "timestamp"]
+    expected = modeling.score_new_readings(spark, tables)
+    assert early < live.count() == expected.count() == batch.readings_table(p).count()
+
+    def rows(df):
+        return sorted((*[r[k] for k in key], r.predicted_source, *[round(v, 9) for _, v in sorted(r.probabilities.items())]) for r in df.collect())
+
+    assert rows(live) == rows(expected)
