@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from smogscope.config import COUNTS, POLLUTANTS, WEATHER
 from smogscope.functions.aqi import UNHEALTHY_CATEGORIES, aqi_band, aqi_index
+from smogscope.operators.quantiles import exact_quantiles
 
 DESCRIBED_COLUMNS = POLLUTANTS + WEATHER + COUNTS + ["latitude", "longitude", "hour", "month"]
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 SEASONS = ["Winter", "Spring", "Summer", "Fall"]
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def round_half_even(c: Column, places: int) -> Column:
@@ -245,13 +247,12 @@ def _describe(df: DataFrame, cols: list[str], quantiles, exact_mean: bool = Fals
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = quantiles(x)
         aggs += [
             F.count(x).alias(f"{c}__count"),
             (decimal_mean(x).cast("double") if exact_mean else F.avg(x)).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
-            q.alias(f"{c}__q"),
+            quantiles(c).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
         ]
     wide = df.agg(*aggs)
@@ -277,10 +278,10 @@ def _describe(df: DataFrame, cols: list[str], quantiles, exact_mean: bool = Fals
 def describe_numeric(df: DataFrame, cols: list[str] = DESCRIBED_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column, rounded to 3 places.
 
-    Quartiles are exact (linear interpolation at p(n-1)); the exact percentile
-    keeps one counter per distinct value of each column.
+    Quartiles are exact (linear interpolation at p(n-1)).
     """
-    out = _describe(df, cols, lambda x: F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))), exact_mean=True)
+    quartiles = exact_quantiles(df, cols, QUARTILES)
+    out = _describe(df, cols, lambda c: F.array(*[F.lit(q).cast("double") for q in quartiles[c]]), exact_mean=True)
     stats = ["mean", "std", "min", "q25", "q50", "q75", "max"]
     return out.select("column_name", "count", *[round_half_even(F.col(s), 3).alias(s) for s in stats])
 
@@ -289,7 +290,7 @@ def approx_describe_numeric(df: DataFrame, cols: list[str] = DESCRIBED_COLUMNS,
     """As :func:`describe_numeric` with approximate quartiles (rank error within
     ``n / accuracy``), for inputs too large for exact percentiles; unrounded."""
     return _describe(
-        df, cols, lambda x: F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
+        df, cols, lambda c: F.percentile_approx(F.col(c).cast("double"), QUARTILES, accuracy)
     )
 
 

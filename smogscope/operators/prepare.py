@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from smogscope.config import COUNTS, POLLUTANTS, SITE_KEY, WEATHER
 from smogscope.functions.calendar import epoch_to_timestamp, time_features
+from smogscope.operators.quantiles import exact_quantiles
 
 READING_COLUMNS = (
     ["snapshot_id"] + SITE_KEY + POLLUTANTS + WEATHER + COUNTS
@@ -66,14 +67,8 @@ def resolve_time(df: DataFrame, fallback_on_invalid: bool = False) -> DataFrame:
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    """Exact medians (midpoint for even counts) of ``cols`` over non-null values.
-
-    One aggregation computes all of them; only the scalars reach the driver.
-    The exact percentile keeps one counter per distinct value, which stays
-    small for measured quantities with fixed precision.
-    """
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
+    """Exact medians (midpoint for even counts) of ``cols`` over non-null values."""
+    return {c: median for c, (median,) in exact_quantiles(df, cols, [0.5]).items()}
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 10000) -> dict[str, float | None]:
