@@ -34,26 +34,25 @@ def best_per_key(df: DataFrame) -> DataFrame:
 
 def merge_air_readings(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
     """Merge ``batch`` (parsed fetches with ``fetched_at``) into the table at ``target``."""
-    incoming = best_per_key(batch.select(*COLUMNS)).withColumn("run_day", run_day(F.col("snapshot_id")))
     staging = f"{target}/_staging/{uuid.uuid4().hex}"
-    # Writers partition by day of runs; rebalancing on it first gives few files
-    # per day, and splits a day that holds very many rows.
-    incoming.hint("rebalance", "run_day").write.mode("overwrite").partitionBy("run_day").parquet(staging)
-    staged = spark.read.parquet(staging)
-    days = [r[0] for r in staged.select("run_day").distinct().collect()]
-    if days and is_complete(spark, f"{target}/data"):
+    best_per_key(batch.select(*COLUMNS)).withColumn("run_day", run_day(F.col("snapshot_id"))).write.parquet(f"{staging}/batch")
+    rows = spark.read.parquet(f"{staging}/batch")
+    days = [r[0] for r in rows.select("run_day").distinct().collect()]
+    begun = is_complete(spark, f"{target}/data")
+    if days and begun:
         stored = spark.read.parquet(f"{target}/data").where(F.col("run_day").isin(days))
-        combined = best_per_key(stored.drop("run_day").unionByName(staged.drop("run_day")))
-        merged_path = f"{staging}-merged"
-        combined.withColumn("run_day", run_day(F.col("snapshot_id"))).hint("rebalance", "run_day").write.mode("overwrite").partitionBy(
-            "run_day"
-        ).parquet(merged_path)
-        spark.read.parquet(merged_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "run_day"
-        ).parquet(f"{target}/data")
-        remove_own_folder(spark, merged_path)
-    elif days:
-        staged.write.mode("overwrite").partitionBy("run_day").parquet(f"{target}/data")
+        combined = best_per_key(stored.select(*COLUMNS).unionByName(rows.select(*COLUMNS)))
+        # Written apart first: the days it is read from are about to be replaced.
+        combined.withColumn("run_day", run_day(F.col("snapshot_id"))).write.parquet(f"{staging}/merged")
+        rows = spark.read.parquet(f"{staging}/merged")
+    if days:
+        # Rebalancing gives few files per day, and splits a day that holds very many rows.
+        # Only a write of the whole table marks it as complete.
+        (
+            rows.hint("rebalance", "run_day").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic" if begun else "static")
+            .partitionBy("run_day").parquet(f"{target}/data")
+        )
     # The staging folder was made by this merge; the target keeps only data.
     remove_own_folder(spark, staging)
     return current_air(spark, target)
