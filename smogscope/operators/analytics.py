@@ -351,8 +351,8 @@ def source_descriptions(df: DataFrame, profiles: DataFrame, fallback: str = "Mix
     fb = profiles.where(F.col("source") == fallback).select(
         F.col("source").alias("_fb"), *[F.col(f).alias(f"fb_{f}") for f in fields]
     )
-    joined = sources.join(F.broadcast(own), "pollution_source", "left").withColumn("_fb", F.lit(fallback))
-    joined = joined.join(F.broadcast(fb), "_fb", "left")
+    joined = sources.join(own, "pollution_source", "left").withColumn("_fb", F.lit(fallback))
+    joined = joined.join(fb, "_fb", "left")
     matched = F.coalesce(F.col("_hit"), F.lit(False))
     return joined.select(
         "pollution_source",

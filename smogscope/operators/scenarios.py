@@ -2,9 +2,8 @@
 validation and condition tags.
 
 Scenarios are what-if inputs: 18 feature values and a season. Everything
-here is a projection (plus one de-duplication by ``scenario_id``), so the
-same functions serve a batch table and a stream. The preset table is a fixed
-lookup table of a handful of rows.
+here is a projection or a join to the preset table (plus one de-duplication by
+``scenario_id``), so the same functions serve a batch table and a stream.
 """
 
 from __future__ import annotations
@@ -31,8 +30,7 @@ def complete_scenarios(scenarios: DataFrame, presets: DataFrame) -> DataFrame:
         F.col("preset").alias("_pname"), F.col("season").alias("_pseason"),
         *[F.col(f).alias(f"_p_{f}") for f in FEATURES],
     )
-    # The preset table is a fixed lookup table (a handful of rows).
-    joined = scenarios.join(F.broadcast(p), scenarios["preset"] == p["_pname"], "left")
+    joined = scenarios.join(p, scenarios["preset"] == p["_pname"], "left")
     return joined.select(
         "scenario_id", "submitted_at", "preset",
         F.coalesce(F.col("season"), F.col("_pseason"), F.lit(DEFAULT_SEASON)).alias("season"),
@@ -49,22 +47,9 @@ def build_scenarios(scenarios: DataFrame, presets: DataFrame) -> DataFrame:
 
 
 def match_preset(scenarios: DataFrame, presets: DataFrame) -> DataFrame:
-    """Name of the alphabetically first preset equal on all 18 features, else 'Custom'.
-
-    The fixed preset table becomes one CASE expression, so matching is a
-    projection with no join.
-    """
-    rows = sorted(presets.select("preset", *FEATURES).collect(), key=lambda r: r["preset"])
-    expr = None
-    for r in rows:
-        cond = None
-        for f in FEATURES:
-            c = F.col(f) == F.lit(r[f]) if r[f] is not None else F.lit(False)
-            cond = c if cond is None else cond & c
-        cond = F.coalesce(cond, F.lit(False))
-        expr = F.when(cond, F.lit(r["preset"])) if expr is None else expr.when(cond, F.lit(r["preset"]))
-    matched = F.lit("Custom") if expr is None else expr.otherwise(F.lit("Custom"))
-    return scenarios.select("scenario_id", matched.alias("matched_preset"))
+    """Name of the alphabetically first preset equal on all 18 features, else 'Custom'."""
+    named = presets.groupBy(*FEATURES).agg(F.min("preset").alias("found"))
+    return scenarios.join(named, FEATURES, "left").select("scenario_id", F.coalesce("found", F.lit("Custom")).alias("matched_preset"))
 
 
 def season_month(scenarios: DataFrame) -> DataFrame:
