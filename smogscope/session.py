@@ -15,6 +15,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from smogscope.sources.sinks import data_files, path_exists
+
 # Optional session setting mixed into stage-output folder names; a new value
 # makes jobs recompute every stage instead of reusing earlier outputs.
 RUN_TAG_KEY = "smogscope.run.tag"
@@ -70,6 +72,30 @@ def job_dir(spark: SparkSession, label: str, tables_dir: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{name}"
 
 
+def stream_dir(spark: SparkSession, label: str, source: str, feeds: list[str]) -> str:
+    """The folder of a stream that goes on where its last call stopped.
+
+    A file source knows files by path and never reads one again. So the folder
+    stays the same only while every file taken from ``feeds`` is still there
+    unchanged; once one was replaced or removed, the stream starts afresh in a
+    new folder. ``source`` describes all else that the results depend on.
+    """
+    base = job_dir(spark, label, source)
+    files = set().union(*(data_files(spark, path) for path in feeds))
+    turn, taken = 0, set()
+    while path_exists(spark, f"{base}/{turn}/_inputs"):
+        # One line per input file; the file source keeps the same list on the driver.
+        taken = {r[0] for r in spark.read.text(f"{base}/{turn}/_inputs").collect()}
+        if taken <= files:
+            break
+        turn, taken = turn + 1, set()
+    # Noted before the stream starts, so that a stopped run leaves no file unnoted.
+    if files - taken:
+        new = spark.createDataFrame([(f,) for f in sorted(files - taken)], "value STRING")
+        new.coalesce(1).write.mode("append").text(f"{base}/{turn}/_inputs")
+    return f"{base}/{turn}"
+
+
 @lru_cache(maxsize=1)
 def code_fingerprint() -> str:
     """Digest of the package's source, so stage outputs written by another

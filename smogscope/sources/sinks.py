@@ -44,6 +44,21 @@ def file_signature(spark: SparkSession, path: str) -> str:
     return "|".join(sorted(parts))
 
 
+def data_files(spark: SparkSession, path: str) -> set[str]:
+    """Path, length and modification time of each file that a read of ``path``
+    takes; names that start with ``_`` or ``.`` are left out, as Spark does."""
+    fs, p = _fs(spark, path)
+    root, found = fs.getFileStatus(p).getPath().toString(), set()
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        name = st.getPath().toString()
+        below = name[len(root) :].split("/")
+        if not any(part.startswith(".") or part.startswith("_") and "=" not in part for part in below):
+            found.add(f"{name}:{st.getLen()}:{st.getModificationTime()}")
+    return found
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file or of all files below a folder."""
     fs, p = _fs(spark, path)

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from smogscope.models.training import prepare_training
 from smogscope.config import FEATURES, TARGET
 from smogscope.operators.longform import long_format_aqi
 from smogscope.plans import scenarios, streams
+from smogscope.session import stream_dir
 from smogscope.sources import responses as R
 from smogscope.sources.sinks import file_signature
 from smogscope.sources.tables import SCHEMAS, read_table
@@ -66,6 +68,67 @@ def test_streams_and_merges_go_on_where_they_stopped(spark, growing):
     assert merged < streams.upsert_air_readings(spark, tables).count() == keys
 
 
+@pytest.fixture()
+def replaced(spark, data_dir, scratch):
+    """A tables folder of single files: call with a table's name and a condition
+    to replace its file by one with the rows that meet it."""
+    for file in os.listdir(f"{data_dir}/sf0.001"):
+        os.symlink(f"{data_dir}/sf0.001/{file}", f"{scratch}/{file}")
+
+    def put(name: str, condition: str) -> str:
+        rows = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").where(condition)
+        pq.write_table(rows.toArrow(), f"{scratch}/new")
+        os.replace(f"{scratch}/new", f"{scratch}/{name}.parquet")
+        return scratch
+
+    return put
+
+
+@pytest.mark.parametrize("kind", ["air", "weather"])
+def test_ingest_reads_a_replaced_file(spark, replaced, kind):
+    job = getattr(streams, f"stream_{kind}_ingest")
+    tables = replaced(f"{kind}_responses", "fetch_id % 2 = 0")
+    first = job(spark, tables).count()
+    replaced(f"{kind}_responses", "true")
+    wanted = getattr(R, f"parse_{kind}")(read_table(spark, tables, f"{kind}_responses")).count()
+    assert 0 < first < job(spark, tables).count() == wanted
+
+
+def test_long_aqi_follows_replaced_feeds_and_land_use(spark, replaced):
+    def both(tables):
+        batch = long_format_aqi(*[read_table(spark, tables, t) for t in ("air_long", "weather_obs", "land_use_counts")])
+        keys = ["name", "timestamp", "aqi", "roads_count"]
+        return [sorted(map(str, df.select(*keys).collect())) for df in (streams.stream_long_aqi(spark, tables), batch)]
+
+    results = []
+    for name, condition in [("air_long", "snapshot_id % 2 = 0"), ("air_long", "true"), ("land_use_counts", "roads_count % 2 = 0")]:
+        got, wanted = both(replaced(name, condition))
+        assert got == wanted and got not in results
+        results.append(got)
+
+
+@pytest.mark.parametrize("name", ["scenarios"])
+def test_scenarios_are_scored_anew_after_a_change(spark, replaced, monkeypatch, name):
+    monkeypatch.setattr(streams, "ensure_trained", lambda p: "none")
+    monkeypatch.setattr(streams, "load_bundle", lambda spark, root: None)
+    monkeypatch.setattr(streams, "run_scenario_scoring", lambda spark, tables, bundle, out_dir: out_dir)
+    tables = replaced("scenarios", "scenario_id % 2 = 0")
+    first = streams.stream_scenario_scoring(spark, tables)
+    assert streams.stream_scenario_scoring(spark, tables) == first
+    replaced(name, "true")
+    assert streams.stream_scenario_scoring(spark, tables) != first
+
+
+def test_a_rewritten_folder_starts_a_stream_afresh(spark, scratch):
+    where = lambda: stream_dir(spark, "rewritten", scratch, [f"{scratch}/t"])
+    spark.range(3).write.parquet(f"{scratch}/t")
+    first = where()
+    spark.range(3).write.mode("append").parquet(f"{scratch}/t")
+    assert where() == where() == first
+    spark.range(3).write.mode("overwrite").parquet(f"{scratch}/t")
+    assert where() == where() != first
+
+
 def test_observations_without_any_value_are_left_out(spark):
     air = spark.createDataFrame(
         [
