@@ -107,7 +107,7 @@ def test_long_aqi_follows_replaced_feeds_and_land_use(spark, replaced):
         results.append(got)
 
 
-@pytest.mark.parametrize("name", ["scenarios"])
+@pytest.mark.parametrize("name", ["scenarios", "scenario_presets", "air_responses"])
 def test_scenarios_are_scored_anew_after_a_change(spark, replaced, monkeypatch, name):
     monkeypatch.setattr(streams, "ensure_trained", lambda p: "none")
     monkeypatch.setattr(streams, "load_bundle", lambda spark, root: None)
