@@ -3,7 +3,9 @@
 Every pair of neighbouring words of every document is joined to the places
 where license texts hold the same pair. Pairs of one copied notice lie on one
 diagonal (document position minus notice position), or on neighbouring ones
-where words were added or left out; each hit is a vote for its diagonal.
+where words were added or left out; each hit is a vote for its diagonal. Where
+enough different pairs of a notice were hit, its words are then compared with the
+document's in order, and only a notice that holds up counts.
 """
 
 from __future__ import annotations
@@ -23,15 +25,15 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-# Notices that may be copied with small changes.
+# Notices that may be copied with small changes, but for the words in capitals.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "released under the mit license": "mit",
-    "licensed under the apache license version 2 0": "apache-2.0",
+    "released under the MIT license": "mit",
+    "licensed under the APACHE license version 2 0": "apache-2.0",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
+    "this source code form is subject to the terms of the MOZILLA public license": "mpl",
+    "licensed under cc by NC 4 0": "cc-by-nc",
+    "licensed under cc by SA 4 0": "cc-by-sa",
 }
 GRAM_WORDS = 2
 # Words added to or missing from a notice between two parts on neighbouring diagonals.
@@ -73,17 +75,58 @@ def _document_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
+def compare(hits: list[tuple[int, int]], pairs: int, needed: list[int]) -> list[tuple[int, int, float]]:
+    """Spans (first word, end, share of word pairs held) where a document holds a
+    notice of ``pairs`` word pairs, given every (word, place) with an equal pair.
+
+    Pairs count in the notice's order and once each. A span is at most twice
+    ``SHIFT`` words longer than the notice, and holds its words ``needed``.
+    """
+    longest = pairs + 1 + 2 * SHIFT
+    hits = sorted(hits)
+    # For every hit, the most pairs in order up to it, the first word (the later the better) and the places held.
+    chains: list[tuple[int, int, tuple[int, ...]]] = []
+    for i, (word, place) in enumerate(hits):
+        best = (1, word, (place,))
+        for j in range(i - 1, -1, -1):
+            step, ahead = word - hits[j][0], place - hits[j][1]
+            if step + GRAM_WORDS > longest:
+                break
+            held, start, places = chains[j]
+            # Neighbouring pairs share a word; others share none, as each word stands for one place only.
+            follows = step == ahead == 1 or min(step, ahead) >= GRAM_WORDS and abs(step - ahead) <= SHIFT
+            if follows and word + GRAM_WORDS - start <= longest and (held + 1, start) > best[:2]:
+                best = (held + 1, start, (*places, place))
+        chains.append(best)
+    whole = [
+        (-held, start, word + GRAM_WORDS) for (word, _), (held, start, places) in zip(hits, chains)
+        if held >= MIN_SHARE * pairs and all(at in places or at - 1 in places for at in needed)
+    ]
+    spans: list[tuple[int, int, float]] = []
+    for held, start, end in sorted(whole):
+        if all(end <= low or start >= high for low, high, _ in spans):
+            spans.append((start, end, -held / pairs))
+    return sorted(spans)
+
+
+def _compared(diagonals, pairs, needed):
+    if diagonals is None:
+        return []
+    return compare([(word, word - d.diagonal) for d in diagonals for word in d.words], pairs, needed)
+
+
 def template_table(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """(gram, template position, label, word pairs, exact) of every template."""
-    rows = [(_DOCUMENT, None, None, None, None, None)]
+    """(gram, template, place, label, word pairs, exact, needed words) of every template."""
+    rows = [(_DOCUMENT, None, None, None, None, None, None)]
     texts = [*phrases, *notices]
     ((_, grams, before),) = word_grams(pa.RecordBatch.from_pydict({"text": texts}))
     for i, text in enumerate(texts):
         own = grams[before[i] : before[i + 1] - 1].tolist()
         label = phrases[text] if text in phrases else notices[text]
-        rows += [(g, i, at, label, len(own), text in phrases) for at, g in enumerate(own)]
+        needed = [at for at, word in enumerate(text.split()) if word.isupper()]
+        rows += [(g, i, at, label, len(own), text in phrases, needed) for at, g in enumerate(own)]
     return docs.sparkSession.createDataFrame(
-        rows, "gram BIGINT, template INT, place INT, label STRING, pairs INT, exact BOOLEAN"
+        rows, "gram BIGINT, template INT, place INT, label STRING, pairs INT, exact BOOLEAN, needed ARRAY<INT>"
     )
 
 
@@ -102,31 +145,38 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     hits = grams.select("row", "doc_id", "n_words", F.posexplode("grams").alias("pos", "gram")).join(
         F.broadcast(template_table(docs, phrases, notices)), "gram"
     )
-    key = ["row", "doc_id", "n_words"]
+    key, template = ["row", "doc_id", "n_words"], ["template", "label", "pairs", "exact", "needed"]
     word = F.col("pos") - 1
-    diagonals = hits.groupBy(*key, "template", "label", "pairs", "exact", (word - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min(word).alias("low"), F.max(word).alias("high")
-    )
+    diagonals = hits.groupBy(*key, *template, (word - F.col("place")).alias("diagonal")).agg(F.collect_list(word).alias("words"))
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     fresh = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > SHIFT)
+    places = F.flatten(F.collect_list(F.transform("words", lambda w: w - F.col("diagonal"))))
     merged = (
         diagonals.withColumn("fresh", F.coalesce(fresh, F.lit(True)).cast("int"))
         .withColumn("part", F.sum("fresh").over(in_order))
-        .groupBy(*key, "template", "label", "pairs", "exact", "part")
-        .agg(F.sum("votes").alias("votes"), F.min("low").alias("low"), (F.max("high") + GRAM_WORDS).alias("end"))
-        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")))
+        .groupBy(*key, *template, "part")
+        .agg(
+            F.size(F.array_distinct(places)).alias("votes"), F.min(F.array_min("words")).alias("low"),
+            F.collect_list(F.struct("diagonal", "words")).alias("diagonals"),
+        )
+    )
+    # A phrase is whole: all its pairs lie on one diagonal. A notice is compared where enough of its places have a vote.
+    whole = F.col("exact") & (F.col("votes") == F.col("pairs"))
+    likely = ~F.col("exact") & (F.col("votes") >= MIN_SHARE * F.col("pairs"))
+    phrase = F.struct(F.col("low").alias("low"), (F.col("low") + F.col("pairs") + 1).alias("end"), F.lit(1.0).alias("share"))
+    spans_of = F.udf(_compared, "ARRAY<STRUCT<low: INT, end: INT, share: DOUBLE>>")
+    compared = merged.withColumn("notices", spans_of(F.when(likely, F.col("diagonals")), "pairs", "needed")).withColumn(
+        "found", F.when(whole, F.array(phrase)).otherwise(F.col("notices"))
     )
-    # A span holds enough of its notice and is not much longer; a phrase is whole.
-    close = F.col("end") - F.col("low") <= F.col("pairs") + 1 + 2 * SHIFT
-    found = F.when(F.col("exact"), F.col("votes") == F.col("pairs")).otherwise((F.col("share") >= MIN_SHARE) & close)
+    found = F.size("found") > 0
     base = found & F.col("exact")
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
-    span = F.struct("low", "end", "label", "share")
-    return merged.groupBy(*key).agg(
+    spans = F.transform("found", lambda s: F.struct(s["low"].alias("low"), s["end"].alias("end"), F.col("label"), s["share"].alias("share")))
+    return compared.groupBy(*key).agg(
         F.count(F.when(base, 1)).alias("n_base"),
         F.min(F.when(base, F.col("low"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("low"))).cast("long").alias("last_word"),
         labels(base).alias("base_labels"), labels(found).alias("labels"),
-        F.coalesce(F.max(F.when(found, F.col("share"))), F.lit(0.0)).alias("score"),
-        F.array_sort(F.collect_list(F.when(found, span))).alias("spans"),
+        F.coalesce(F.max(F.array_max(F.transform("found", lambda s: s["share"]))), F.lit(0.0)).alias("score"),
+        F.array_sort(F.flatten(F.collect_list(spans))).alias("spans"),
     ).drop("row")
