@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogscope.llm.license_texts import NAMES, PASSAGES
 from smogscope.llm.textbytes import ALPHANUMERIC, LOWER, chunks, find_words, range_hashes
 
 # Phrases that count at every place where their words stand consecutively.
@@ -26,8 +27,8 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 # Notices that may be copied with small changes, but for the words in capitals.
-NOTICES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+NOTICES = PASSAGES | {
+    "permission is hereby granted free of charge to any person obtaining a copy of THIS software": "mit",
     "released under the MIT license": "mit",
     "licensed under the APACHE license version 2 0": "apache-2.0",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
@@ -115,37 +116,40 @@ def _compared(diagonals, pairs, needed):
     return compare([(word, word - d.diagonal) for d in diagonals for word in d.words], pairs, needed)
 
 
-def template_table(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """(gram, template, place, label, word pairs, exact, needed words) of every template."""
-    rows = [(_DOCUMENT, None, None, None, None, None, None)]
-    texts = [*phrases, *notices]
-    ((_, grams, before),) = word_grams(pa.RecordBatch.from_pydict({"text": texts}))
-    for i, text in enumerate(texts):
+def template_table(docs: DataFrame, phrases: dict[str, str], names: dict[str, str], notices: dict[str, str]) -> DataFrame:
+    """(gram, template, place, label, word pairs, phrase, exact, needed words) of every template."""
+    rows = [(_DOCUMENT, *[None] * 7)]
+    # A text in two lists stands in both.
+    texts = [*phrases.items(), *names.items(), *notices.items()]
+    ((_, grams, before),) = word_grams(pa.RecordBatch.from_pydict({"text": [text for text, _ in texts]}))
+    for i, (text, label) in enumerate(texts):
         own = grams[before[i] : before[i + 1] - 1].tolist()
-        label = phrases[text] if text in phrases else notices[text]
         needed = [at for at, word in enumerate(text.split()) if word.isupper()]
-        rows += [(g, i, at, label, len(own), text in phrases, needed) for at, g in enumerate(own)]
+        rows += [(g, i, at, label, len(own), i < len(phrases), i < len(phrases) + len(names), needed) for at, g in enumerate(own)]
     return docs.sparkSession.createDataFrame(
-        rows, "gram BIGINT, template INT, place INT, label STRING, pairs INT, exact BOOLEAN, needed ARRAY<INT>"
+        rows, "gram BIGINT, template INT, place INT, label STRING, pairs INT, phrase BOOLEAN, exact BOOLEAN, needed ARRAY<INT>"
     )
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, phrases: dict[str, str] = PHRASES, names: dict[str, str] = NAMES, notices: dict[str, str] = NOTICES
+) -> DataFrame:
     """One row per document: its words, the places of the phrases (number,
     first and last), labels of phrases and of all finds, the spans found
     (first word, end, label, share) and the best share of a notice held.
 
-    Phrases and notices have two words at least. A null text has no words.
+    Names match whole, as phrases do, but only add labels and spans. All
+    templates have two words at least. A null text has no words.
     Repeated rows and null ids are scanned like any other row.
     """
     grams = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
         _document_grams, "row BIGINT, doc_id BIGINT, n_words BIGINT, grams ARRAY<BIGINT>"
     )
-    # The templates are fixed: a few hundred rows.
+    # The templates are fixed: some thousand rows.
     hits = grams.select("row", "doc_id", "n_words", F.posexplode("grams").alias("pos", "gram")).join(
-        F.broadcast(template_table(docs, phrases, notices)), "gram"
+        F.broadcast(template_table(docs, phrases, names, notices)), "gram"
     )
-    key, template = ["row", "doc_id", "n_words"], ["template", "label", "pairs", "exact", "needed"]
+    key, template = ["row", "doc_id", "n_words"], ["template", "label", "pairs", "phrase", "exact", "needed"]
     word = F.col("pos") - 1
     diagonals = hits.groupBy(*key, *template, (word - F.col("place")).alias("diagonal")).agg(F.collect_list(word).alias("words"))
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
@@ -163,13 +167,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     # A phrase is whole: all its pairs lie on one diagonal. A notice is compared where enough of its places have a vote.
     whole = F.col("exact") & (F.col("votes") == F.col("pairs"))
     likely = ~F.col("exact") & (F.col("votes") >= MIN_SHARE * F.col("pairs"))
-    phrase = F.struct(F.col("low").alias("low"), (F.col("low") + F.col("pairs") + 1).alias("end"), F.lit(1.0).alias("share"))
+    span = F.struct(F.col("low").alias("low"), (F.col("low") + F.col("pairs") + 1).alias("end"), F.lit(1.0).alias("share"))
     spans_of = F.udf(_compared, "ARRAY<STRUCT<low: INT, end: INT, share: DOUBLE>>")
     compared = merged.withColumn("notices", spans_of(F.when(likely, F.col("diagonals")), "pairs", "needed")).withColumn(
-        "found", F.when(whole, F.array(phrase)).otherwise(F.col("notices"))
+        "found", F.when(whole, F.array(span)).otherwise(F.col("notices"))
     )
     found = F.size("found") > 0
-    base = found & F.col("exact")
+    base = found & F.col("phrase")
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     spans = F.transform("found", lambda s: F.struct(s["low"].alias("low"), s["end"].alias("end"), F.col("label"), s["share"].alias("share")))
     return compared.groupBy(*key).agg(
