@@ -13,10 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogscope.llm.rows import hashed_sample
 from smogscope.llm.textbytes import LOWER, GramPresence, Text, chunks
 
 GRAM_SIZES = (1, 2, 3)
@@ -54,11 +53,12 @@ def indicators(text: Text, grams: GramPresence) -> Iterator[np.ndarray]:
         yield rows[:filled]
 
 
-def fit_language(text: Text, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE, seed: int = 3) -> LanguageModel:
-    """Fit one-versus-rest kernel ridge regression on labelled texts."""
+def fit_language(text: Text, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+    """Fit one-versus-rest kernel ridge regression on labelled texts. The first
+    texts are the landmarks, so they should hold every language."""
     languages = sorted(set(labels))
     x = np.concatenate([m.copy() for m in indicators(text, GramPresence(GRAM_SIZES, GRAM_BITS))])
-    chosen = x[np.random.default_rng(seed).permutation(len(x))[:landmarks]]
+    chosen = x[: max(landmarks, len(languages))]
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     kept = values > 1e-6 * values[-1]
     whiten = vectors[:, kept] / np.sqrt(values[kept])
@@ -68,14 +68,34 @@ def fit_language(text: Text, labels: list[str], landmarks: int = LANDMARKS, ridg
     return LanguageModel(languages, chosen, (whiten @ np.linalg.solve(gram, features.T @ target)).astype(np.float32))
 
 
+def even_shares(counts: dict[str, int], size: int) -> dict[str, int]:
+    """How many of ``size`` rows each language gives: equally many, but all of a
+    language with fewer, and one at least."""
+    shares, left = {}, size
+    for done, (language, count) in enumerate(sorted(counts.items(), key=lambda item: (item[1], item[0]))):
+        shares[language] = min(count, max(1, left // (len(counts) - done)))
+        left -= shares[language]
+    return shares
+
+
 def train_language(docs: DataFrame, may_learn: Column, max_rows: int = TRAINING_ROWS) -> LanguageModel | None:
-    """Fit on at most ``max_rows`` documents with a language, those of smallest
-    hashed id. Texts that are null or without a letter teach nothing; None
+    """Fit on about ``max_rows`` documents, evenly from every language, however
+    rare it is. Texts that are null or without a letter teach nothing; None
     when no row is left."""
-    known = docs.where(may_learn & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    rows = hashed_sample(known, ["doc_id"], max_rows).where(F.col("text").rlike(r"\p{L}")).select("text", "lang").toArrow()
-    if not rows.num_rows:
+    known = docs.where(may_learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not counts:
         return None
+    shares = docs.sparkSession.createDataFrame(
+        [(language, counts[language], share) for language, share in even_shares(counts, max_rows).items()], "lang STRING, total BIGINT, share INT"
+    )
+    # Most rows are left out before they are ranked, so few of a language meet in one task.
+    turn = F.xxhash64("doc_id", "text")
+    drawn = known.select("text", "lang", turn.alias("turn")).join(F.broadcast(shares), "lang").where(F.pmod("turn", "total") < 2 * F.col("share") + 20)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("turn", "total"), "turn"))
+    rows = drawn.withColumn("place", place).where(F.col("place") <= F.col("share")).select("text", "lang", "place").toArrow()
+    # The first of every language, then the second, and so on.
+    rows = rows.sort_by([("place", "ascending"), ("lang", "ascending")])
     whole = pa.RecordBatch.from_arrays([rows["text"].cast(pa.large_string()).combine_chunks(), rows["lang"].combine_chunks()], names=["text", "lang"])
     ((_, text),) = chunks(iter([whole]), "text", limit=1 << 60)
     return fit_language(text, rows["lang"].to_pylist())

@@ -52,6 +52,15 @@ def test_language_of_held_out_documents(spark, nothing):
     assert {r.lang_pred for r in identify_language(df, None).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rare = [(5000 + i, " ".join("wyxqj"[(i + k) % 5] + "yw" * (k % 3) + "xq" for k in range(30)), "wy", 0) for i in range(12)]
+    df = spark.createDataFrame(invented(3000, 5) + rare, "doc_id BIGINT, text STRING, lang STRING, label INT")
+    model = train_language(df, F.col("doc_id") < 5006, max_rows=60)
+    assert model.languages == ["ae", "ou", "wy"]
+    held_out = identify_language(df.where("doc_id >= 5006"), model).collect()
+    assert [r.lang_pred for r in held_out] == ["wy"] * 6
+
+
 def test_main_text_of_unseen_pages(spark):
     model = train_extractor()
     right = []
