@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from smogscope.llm.copies import find_copies
 from smogscope.llm.decontaminate import find_contamination
+from smogscope.llm.divergence import audit_sources
 from smogscope.llm.language import identify_language, train_language
 from smogscope.llm.licenses import scan_licenses
 from smogscope.llm.packing import pack_documents
 from smogscope.llm.pages import extract_main_text, train_extractor
 from smogscope.llm.quality import QualityModel, score_quality, train_quality
+from smogscope.llm.resampling import resample
 from smogscope.llm.rows import read_corpus
 from smogscope.llm.secrets import BASE_RULES, MORE_RULES, find_secrets
 from smogscope.llm.simhash import find_near_copies
 from smogscope.llm.tokens import read_vocabulary
 from smogscope.llm.training_order import write_training_order
+from smogscope.llm.urls import judge_urls, train_urls
 from smogscope.session import new_work_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -110,3 +113,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_corpus(spark, tables_dir, "documents")
     named = identify_language(docs, train_language(docs, fold(4) != 2))
     return named.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and in which terms."""
+    return audit_sources(read_corpus(spark, tables_dir, "documents"))
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn so that they resemble the benchmark's texts."""
+    return resample(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep, judged by their addresses alone."""
+    return judge_urls(read_corpus(spark, tables_dir, "pages"), train_urls())

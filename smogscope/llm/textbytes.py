@@ -105,6 +105,17 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - first[group]
 
 
+def span_blocks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Runs of neighbouring spans that hold about ``limit`` bytes each."""
+    total = np.cumsum(sizes)
+    low = 0
+    while low < len(sizes):
+        before = total[low] - sizes[low]
+        high = max(low + 1, int(np.searchsorted(total, before + limit, side="right")))
+        yield low, high
+        low = high
+
+
 class GramPresence:
     """Distinct hashed byte n-grams of each text.
 
