@@ -8,7 +8,8 @@ ancestors' tags and class names, from its text and from its neighbours' labels.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -42,14 +43,38 @@ class Block(NamedTuple):
     features: frozenset[str]
 
 
+class _Open(NamedTuple):
+    """An open element: its features, the nearest element that is not inline,
+    and the place of the nearest fence, both counting itself."""
+
+    tag: str
+    names: frozenset[str]
+    parent: str
+    fence: int
+
+
 class _Blocks(HTMLParser):
-    def __init__(self):
+    """Collects the blocks of a page. What is asked of all open elements is
+    kept up to date as they open and close, so deep nesting costs no more."""
+
+    def __init__(self, known: Container[str] | None = None):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, frozenset[str]]] = []
+        self._known = known
+        self._open: list[_Open] = []
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
+        self._names: Counter[str] = Counter()
+        self._silent = 0
         self._texts: list[str] = []
         self._linked = 0
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            # No section that HTML knows: skipped like a comment.
+            return self.rawdata.find(">", i) + 1 or -1
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.end_block()
@@ -61,53 +86,66 @@ class _Blocks(HTMLParser):
             for name, value in attrs:
                 if name in ("class", "id", "role") and value:
                     names.update(f"name:{word}" for word in _NAMES.findall(value.lower()))
-            self._open.append((tag, frozenset(names)))
+            if self._known is not None:
+                names = {n for n in names if n in self._known}
+            place = len(self._open)
+            parent, fence = (self._open[-1].parent, self._open[-1].fence) if self._open else ("", -1)
+            self._open.append(_Open(tag, frozenset(names), parent if tag in INLINE else tag, place if tag in FENCES else fence))
+            self._places[tag].append(place)
+            self._names.update(names)
+            self._silent += tag in SILENT
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
             self.handle_endtag(tag)
 
+    def _close_from(self, place):
+        while len(self._open) > place:
+            closed = self._open.pop()
+            self._places[closed.tag].pop()
+            self._silent -= closed.tag in SILENT
+            for name in closed.names:
+                self._names[name] -= 1
+                if not self._names[name]:
+                    del self._names[name]
+
     def _close_sibling(self, tag):
         for alike in SIBLINGS:
             if tag in alike or (alike == SIBLINGS[0] and tag not in INLINE):
-                for i in range(len(self._open) - 1, -1, -1):
-                    if self._open[i][0] in alike:
-                        del self._open[i:]
-                        return
-                    if self._open[i][0] in FENCES:
-                        break
+                place = max((self._places[t][-1] for t in alike if self._places[t]), default=-1)
+                if self._open and place > self._open[-1].fence:
+                    self._close_from(place)
+                    return
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i][0] == tag:
-                del self._open[i:]
-                break
+        if self._places[tag]:
+            self._close_from(self._places[tag][-1])
 
     def handle_data(self, data):
-        if not any(tag in SILENT for tag, _ in self._open):
+        if not self._silent:
             self._texts.append(data)
-            if any(tag == "a" for tag, _ in self._open):
+            if self._places["a"]:
                 self._linked += len(data)
 
     def end_block(self):
         text = " ".join("".join(self._texts).split())
         if text:
-            names = frozenset().union(*(n for _, n in self._open))
-            parent = next((tag for tag, _ in reversed(self._open) if tag not in INLINE), "")
+            parent = self._open[-1].parent if self._open else ""
             shape = {
                 "always", f"in:{parent}", f"length:{len(text).bit_length()}", f"linked:{round(3 * self._linked / len(text))}",
                 f"stops:{text[-1] in '.!?'}",
             }
-            self.blocks.append(Block(text, names | shape))
+            self.blocks.append(Block(text, frozenset(self._names) | shape))
         self._texts, self._linked = [], 0
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """Texts between block-level tags in page order, with their features."""
-    parser = _Blocks()
+def leaf_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
+    """Texts between block-level tags in page order, with their features; of
+    the ancestors' features only those in ``known``, if given."""
+    parser = _Blocks(known)
     parser.feed(html)
     parser.close()
     parser.end_block()
@@ -182,7 +220,7 @@ def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [" ".join(main_blocks(leaf_blocks(html.as_py() or ""), model)) for html in batch.column("html")]
+            texts = [" ".join(main_blocks(leaf_blocks(html.as_py() or "", model.features), model)) for html in batch.column("html")]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     return pages.select("page_id", "url", "html").mapInArrow(extract, "page_id BIGINT, url STRING, text STRING")

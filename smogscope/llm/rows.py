@@ -6,7 +6,6 @@ checkpoint folder first, so a lost executor cannot make them see other rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,19 +38,26 @@ def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     return rows.join(dropped.select("at"), "at", "left_anti").select("doc.*")
 
 
+def _one_row_each(docs: DataFrame) -> bool:
+    """Whether each row is one row of a file: then only columns were chosen
+    and rows filtered since the scan. An explode or union repeats addresses."""
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def addressed(docs: DataFrame, label: str) -> DataFrame:
     """Columns ``doc`` (all columns of ``docs`` as a struct, so no name can
     clash) and ``at`` (the row's file and position in it).
 
-    A DataFrame that is not read from files is stored first: its rows have no
-    address of their own. Rows already addressed stay as they are.
+    A DataFrame whose rows are not those of files is stored first: they have
+    no address of their own. Rows already addressed stay as they are.
     """
     if docs.columns == ["doc", "at"]:
         return docs
     at = F.struct(
         F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
     )
-    try:
-        return docs.select(F.struct(*docs.columns).alias("doc"), at.alias("at"))
-    except AnalysisException:
-        return stored(docs, label).select(F.struct(*docs.columns).alias("doc"), at.alias("at"))
+    rows = docs if _one_row_each(docs) else stored(docs, label)
+    return rows.select(F.struct(*docs.columns).alias("doc"), at.alias("at"))

@@ -9,6 +9,7 @@ pattern itself. A rule whose pattern demands no trigram searches every text.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from re import _constants as op
 from re import _parser as regex_parser
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from smogscope.llm.rows import addressed
 
 # Ways to spell a pattern's fixed parts that are followed, at most.
 MAX_SPELLINGS = 64
+# Matches that one fold follows; each step of a fold copies what it has found.
+FOLD = 256
 
 
 class Rule(NamedTuple):
@@ -126,7 +129,24 @@ def match_spans(text: Column, rule: Rule, order: int) -> Column:
         enough = F.coalesce(F.length(x["secret"]) >= rule.min_length, F.lit(False))
         return F.struct(end.alias("at"), F.when(enough, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), follow, lambda seen: seen["spans"])
+    def fold(block: Column, at: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), none.alias("spans")), follow, lambda seen: seen["spans"])
+
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda total, x: total + F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0)))
+
+    def in_blocks(parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(FOLD)), lambda first: F.slice(parts, first, FOLD))
+        starts = lambda blocks: F.aggregate(blocks, F.array(F.lit(0)), lambda seen, b: F.concat(F.array(seen[0] + length(b)), seen))
+        place = lambda blocks: F.flatten(F.zip_with(blocks, F.reverse(F.slice(starts(blocks), 2, F.size(blocks))), fold))
+        return once(blocks, place)
+
+    return once(parts, in_blocks)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def find_secrets(docs: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -2,6 +2,8 @@ import random
 
 import pytest
 
+from smogscope.llm.jobs import default_vocabulary
+
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
 
@@ -40,3 +42,8 @@ def docs(spark, rows):
 @pytest.fixture(scope="session")
 def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
+
+
+@pytest.fixture(scope="session")
+def vocabulary():
+    return default_vocabulary()
