@@ -16,6 +16,28 @@ FEATURES = [
     "co", "nh3", "no", "no2", "o3", "pm10", "pm2_5", "so2",
 ]
 
+# What the features are called in reports.
+FEATURE_NAMES = {
+    "hour": "Hour of Day",
+    "day_of_week": "Day of Week",
+    "month": "Month",
+    "temperature": "Temperature",
+    "humidity": "Humidity",
+    "wind_speed": "Wind Speed",
+    "roads_count": "Road Density",
+    "industrial_count": "Industrial Density",
+    "agriculture_count": "Agricultural Density",
+    "dumps_count": "Waste Sites",
+    "co": "Carbon Monoxide",
+    "nh3": "Ammonia",
+    "no": "Nitric Oxide",
+    "no2": "Nitrogen Dioxide",
+    "o3": "Ozone",
+    "pm10": "PM₁₀",
+    "pm2_5": "PM₂.₅",
+    "so2": "Sulfur Dioxide",
+}
+
 CALENDAR = ["hour", "day_of_week", "month"]
 
 # A site is identified by this triple; names alone are not unique.

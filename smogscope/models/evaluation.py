@@ -17,8 +17,7 @@ def confusion_matrix(scored: DataFrame, classes: list[str], truth: str = "pollut
     counts = scored.groupBy(F.col(truth).alias("true_source"), F.col(pred).alias("predicted_source")).agg(
         F.count(F.lit(1)).alias("readings")
     )
-    # The pair table has classes x classes rows (a handful of classes).
-    return F.broadcast(pairs).join(counts, ["true_source", "predicted_source"], "left").select(
+    return pairs.join(counts, ["true_source", "predicted_source"], "left").select(
         "true_source", "predicted_source", F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings")
     )
 

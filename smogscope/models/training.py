@@ -19,7 +19,6 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import SparkContext
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -81,11 +80,6 @@ def encode(df: DataFrame, classes: list[str], label: str = TARGET, strict: bool
     return out
 
 
-def decode(index: Column, classes: list[str]) -> Column:
-    """Class name of a 0-based class index."""
-    return F.element_at(F.array(*[F.lit(c) for c in classes]), index.cast("int") + 1)
-
-
 def assemble(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol=VECTOR, handleInvalid="error").transform(df)
 
@@ -152,23 +146,6 @@ def fit_boosted(
     return Boosted(members)
 
 
-def after_rounds(boosted: Boosted, rounds: int) -> Boosted:
-    """The models as they were after their first ``rounds`` rounds. A round only
-    adds a tree, so they equal models fitted for that many rounds."""
-
-    def cut(model: GBTClassificationModel) -> GBTClassificationModel:
-        gateway = SparkContext._active_spark_context._gateway
-        ml = gateway.jvm.org.apache.spark.ml
-        trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
-        weights = gateway.new_array(gateway.jvm.double, rounds)
-        all_trees = model._java_obj.trees()
-        for i, weight in enumerate(model.treeWeights[:rounds]):
-            trees[i], weights[i] = all_trees[i], float(weight)
-        return model._copyValues(GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, trees, weights)))
-
-    return Boosted([cut(m) if m.getNumTrees > rounds else m for m in boosted.members])
-
-
 def fit_ensemble(train_vec: DataFrame, n_classes: int, rounds: int = 100, depth: int = 6, step: float = 0.3) -> Ensemble:
     """Fit the forest and the per-class boosted models concurrently (boosting
     rounds are latency-bound, so the forest's work fills the idle cores)."""

@@ -201,7 +201,7 @@ def weekday_profile(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     days = spark.createDataFrame(list(enumerate(WEEKDAYS)), "day_of_week INT, day_name STRING")
     means = df.groupBy("day_of_week").agg(F.avg("pm2_5").alias("pm2_5"))
-    return F.broadcast(days).join(means, "day_of_week", "left").select("day_of_week", "day_name", "pm2_5")
+    return days.join(means, "day_of_week", "left").select("day_of_week", "day_name", "pm2_5")
 
 
 def _zero_filled_counts(df: DataFrame, row_key: str, sources: list[str]) -> DataFrame:
@@ -233,7 +233,7 @@ def season_source_mix(df: DataFrame, sources: list[str] | None = None) -> DataFr
     counts = _zero_filled_counts(df.where(F.col("season").isNotNull()), "season", srcs)
     spark = df.sparkSession
     grid = spark.createDataFrame([(s, src) for s in SEASONS for src in srcs], "season STRING, pollution_source STRING")
-    full = F.broadcast(grid).join(counts, ["season", "pollution_source"], "left").withColumn(
+    full = grid.join(counts, ["season", "pollution_source"], "left").withColumn(
         "readings", F.coalesce("readings", F.lit(0)).cast("bigint")
     )
     total = F.sum("readings").over(Window.partitionBy("season"))

@@ -114,16 +114,3 @@ def clean_readings(joined: DataFrame, medians: dict[str, float | None]) -> DataF
     incomplete rows, deduplicate and add calendar fields."""
     cleaned = drop_incomplete(fill_counts(impute(joined, medians)))
     return time_features(deduplicate_runs(cleaned)).select(*READING_COLUMNS)
-
-
-def select_features(df: DataFrame, features: list[str] | None = None, target: str | None = "pollution_source") -> DataFrame:
-    """The configured features that exist in ``df``, in configured order, plus the target."""
-    from smogscope.config import FEATURES
-
-    wanted = [f for f in (features or FEATURES) if f in df.columns]
-    return df.select(*wanted, *([target] if target and target in df.columns else []))
-
-
-def attach_labels(readings: DataFrame, labeled: DataFrame, key: list[str], label: str = "pollution_source") -> DataFrame:
-    """Put labels back on unscaled readings by row key; unmatched rows get a null label."""
-    return readings.join(labeled.select(*key, label), key, "left")

@@ -71,8 +71,8 @@ def _checks() -> list[tuple[str, str, Column]]:
         ("temperature", "Temperature above 45 C is unusually high", F.col("temperature") > 45),
         ("wind_speed", "Wind above 20 m/s will disperse pollutants strongly", F.col("wind_speed") > 20),
         ("humidity", "Humidity below 10% may be a sensor fault", F.col("humidity") < 10),
-        ("no2", "High NO2 with few roads nearby is an unusual pattern", (F.col("no2") > 0.8) & (F.col("roads_count") < 0.2)),
-        ("so2", "High SO2 with little industry nearby; check for another source", (F.col("so2") > 0.8) & (F.col("industrial_count") < 0.2)),
+        ("no2", "Check the road density: so much NO2 is rarely measured far from traffic", (F.col("no2") > 0.8) & (F.col("roads_count") < 0.2)),
+        ("so2", "Check the industrial density: so much SO2 rarely comes from anything else", (F.col("so2") > 0.8) & (F.col("industrial_count") < 0.2)),
         ("month", "Month does not fall in the selected season", ~in_season),
     ]
 

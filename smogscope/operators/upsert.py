@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogscope.config import POLLUTANTS, SITE_KEY
-from smogscope.operators.longform import run_day
-from smogscope.sources.sinks import is_complete, remove_own_folder
+from smogscope.operators.longform import on_days, run_day
+from smogscope.sources.sinks import is_complete, path_exists, remove_own_folder, write_without_rows
 
 KEY = SITE_KEY + ["snapshot_id"]
 COLUMNS = KEY + ["fetch_id", "fetched_at", "timestamp"] + POLLUTANTS
@@ -40,7 +40,7 @@ def merge_air_readings(spark: SparkSession, batch: DataFrame, target: str) -> Da
     days = [r[0] for r in rows.select("run_day").distinct().collect()]
     begun = is_complete(spark, f"{target}/data")
     if days and begun:
-        stored = spark.read.parquet(f"{target}/data").where(F.col("run_day").isin(days))
+        stored = spark.read.parquet(f"{target}/data").where(on_days(days))
         combined = best_per_key(stored.select(*COLUMNS).unionByName(rows.select(*COLUMNS)))
         # Written apart first: the days it is read from are about to be replaced.
         combined.withColumn("run_day", run_day(F.col("snapshot_id"))).write.parquet(f"{staging}/merged")
@@ -53,6 +53,8 @@ def merge_air_readings(spark: SparkSession, batch: DataFrame, target: str) -> Da
             .option("partitionOverwriteMode", "dynamic" if begun else "static")
             .partitionBy("run_day").parquet(f"{target}/data")
         )
+    elif not path_exists(spark, f"{target}/data"):
+        write_without_rows(rows, f"{target}/data", "run_day")
     # The staging folder was made by this merge; the target keeps only data.
     remove_own_folder(spark, staging)
     return current_air(spark, target)

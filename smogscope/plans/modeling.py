@@ -13,11 +13,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smogscope.config import FEATURES, SITE_KEY, TARGET
+from smogscope.config import FEATURE_NAMES, FEATURES, SITE_KEY, TARGET
 from smogscope.functions.scaling import scaler_ranges
 from smogscope.models import training as T
 from smogscope.models.bundle import load_bundle, load_bundle_at, save_bundle
 from smogscope.models.evaluation import classification_report, confusion_matrix, mean_auc
+from smogscope.models.search import fold_accuracies
 from smogscope.plans import batch as B
 from smogscope.session import new_work_dir
 from smogscope.sources.sinks import write_parquet
@@ -100,7 +101,6 @@ def train_boosted_multiclass(
 def grid_search_boosted(
     spark: SparkSession,
     tables_dir: str,
-    parallelism: int = 8,
     rounds: list[int] = GRID_ROUNDS,
     depths: list[int] = GRID_DEPTHS,
     steps: list[float] = GRID_STEPS,
@@ -108,42 +108,19 @@ def grid_search_boosted(
     """Pick boosted-tree settings by 3-fold cross-validated accuracy on the train
     split (stratified folds), then refit the best on all train rows and save it.
 
-    Each fold is fitted once per depth and step, for the most rounds; settings
-    with fewer rounds are scored on the same models' first trees. Fits run
-    concurrently over the same persisted training rows.
+    Every setting is compared, on at most ``search.SEARCH_ROWS`` rows for the fits.
     """
     p = B.Pipeline(spark, tables_dir)
     root = "models/grid_search_" + "_".join(str(x) for x in list(rounds) + list(depths) + list(steps))
     if not p.done(f"{root}/results"):
         train = _split_rows(p, "train")
         classes = T.fit_classes(train)
-        rows = T.assemble(T.encode(train, classes)).select(T.VECTOR, T.LABEL_IDX, "fold")
-        n_rows = rows.count()
-        rows = rows.repartition(T.boosting_partitions(n_rows)).persist()
+        means = fold_accuracies(T.encode(train, classes), T.LABEL_IDX, len(classes), rounds, depths, steps)
         settings = [(r, d, s) for r in rounds for d in depths for s in steps]
-
-        def fold_accuracies(args):
-            depth, step, fold = args
-            fit_rows = rows.where(F.col("fold") != fold)
-            held = rows.where(F.col("fold") == fold)
-            model = T.fit_boosted(fit_rows, len(classes), max(rounds), depth, step, parallelism=len(classes))
-            right = F.avg((F.col("_pred") == F.col(T.LABEL_IDX)).cast("double"))
-            return [((n, depth, step), T.predict_indices(held, T.after_rounds(model, n)).agg(right).first()[0]) for n in rounds]
-
-        jobs = [(d, s, f) for d in sorted(depths, reverse=True) for s in steps for f in range(3)]
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = [r for fold in pool.map(fold_accuracies, jobs) for r in fold]
-        rows.unpersist()
-        acc = {}
-        for s, a in results:
-            acc.setdefault(s, []).append(a if a is not None else 0.0)
-        means = {s: sum(v) / len(v) for s, v in acc.items()}
-        best = sorted(settings, key=lambda s: (-means[s], s[0], s[1], s[2]))[0]
-        _train_and_save(
-            p, f"{root}/best", "boosted", lambda vec, k: T.fit_boosted(vec, k, best[0], best[1], best[2])
-        )
+        best = min(settings, key=lambda s: (-means[s], *s))
+        _train_and_save(p, f"{root}/best", "boosted", lambda vec, k: T.fit_boosted(vec, k, *best))
         table = spark.createDataFrame(
-            [(r, d, s, means[(r, d, s)], (r, d, s) == best) for r, d, s in settings],
+            [(*s, means[s], s == best) for s in settings],
             "rounds INT, depth INT, step DOUBLE, mean_accuracy DOUBLE, chosen BOOLEAN",
         )
         write_parquet(table.coalesce(1), p.path(f"{root}/results"))
@@ -169,8 +146,10 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_features(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` (10 or 3) most important features."""
-    return feature_importance(spark, tables_dir).where(F.col("rank") <= k)
+    """The ``k`` (10 or 3) most important features, with the names that reports show."""
+    names = F.create_map(*[F.lit(text) for item in FEATURE_NAMES.items() for text in item])
+    top = feature_importance(spark, tables_dir).where(F.col("rank") <= k)
+    return top.withColumn("display_name", F.coalesce(F.try_element_at(names, F.col("feature")), "feature"))
 
 
 def reload_model_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:

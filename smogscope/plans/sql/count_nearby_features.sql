@@ -1,103 +1,3 @@
 -- Features of each kind meeting each site's 2 km search square.
-WITH map_valid AS (
-  SELECT response_id, body FROM map_responses
-  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body)
-), map_raw AS (
-  SELECT unnest(CAST(json_extract(body, '$.elements[*]') AS JSON[])) AS e FROM map_valid
-), map_elems AS (
-  SELECT DISTINCT ON (element_type, element_id)
-    json_extract_string(e, '$.type') AS element_type,
-    CAST(json_extract_string(e, '$.id') AS BIGINT) AS element_id,
-    CAST(json_extract_string(e, '$.lat') AS DOUBLE) AS lat,
-    CAST(json_extract_string(e, '$.lon') AS DOUBLE) AS lon,
-    CAST(json_extract(e, '$.nodes') AS BIGINT[]) AS nodes,
-    json_extract(e, '$.tags') AS tags
-  FROM map_raw
-  WHERE json_extract_string(e, '$.id') IS NOT NULL
-  ORDER BY element_type, element_id
-), map_nodes AS (
-  SELECT element_id AS node_id, lat, lon FROM map_elems WHERE element_type = 'node'
-), way_refs AS (
-  SELECT w.element_id, r.pos, r.node_id
-  FROM map_elems w, LATERAL (SELECT generate_subscripts(w.nodes, 1) AS pos, unnest(w.nodes) AS node_id) r
-  WHERE w.element_type = 'way'
-), way_vertices AS (
-  SELECT r.element_id,
-    list({'lat': n.lat, 'lon': n.lon} ORDER BY r.pos) FILTER (WHERE n.lat IS NOT NULL AND n.lon IS NOT NULL) AS vertices,
-    count(*) FILTER (WHERE n.lat IS NULL OR n.lon IS NULL) AS missing_nodes
-  FROM way_refs r LEFT JOIN map_nodes n ON r.node_id = n.node_id
-  GROUP BY r.element_id
-), map_features AS (
-  SELECT 'way' AS element_type, w.element_id,
-    coalesce(v.vertices, []) AS vertices,
-    CAST(coalesce(v.missing_nodes, 0) AS INTEGER) AS missing_nodes,
-    coalesce(len(w.nodes) >= 4 AND w.nodes[1] = w.nodes[-1], false) AS closed,
-    json_extract_string(w.tags, '$.highway') AS highway,
-    json_extract_string(w.tags, '$.landuse') AS landuse
-  FROM map_elems w LEFT JOIN way_vertices v USING (element_id)
-  WHERE w.element_type = 'way'
-  UNION ALL
-  SELECT 'node', element_id,
-    CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN [{'lat': lat, 'lon': lon}] ELSE [] END,
-    0, false, json_extract_string(tags, '$.highway'), json_extract_string(tags, '$.landuse')
-  FROM map_elems
-  WHERE element_type = 'node' AND tags IS NOT NULL AND json_type(tags) = 'OBJECT' AND len(json_keys(tags)) > 0
-), sites AS (
-  SELECT DISTINCT name, latitude, longitude FROM stations
-), squares AS (
-  SELECT name, latitude, longitude,
-    latitude - degrees(2000.0 / 6371009.0) AS y0, latitude + degrees(2000.0 / 6371009.0) AS y1,
-    longitude - degrees(2000.0 / 6371009.0) / cos(radians(latitude)) AS x0,
-    longitude + degrees(2000.0 / 6371009.0) / cos(radians(latitude)) AS x1
-  FROM sites
-), feats AS (
-  SELECT *,
-    highway IS NOT NULL AS is_road,
-    coalesce(landuse = 'industrial', false) AS is_industrial,
-    coalesce(landuse = 'farmland', false) AS is_farmland,
-    coalesce(landuse = 'landfill', false) AS is_landfill,
-    closed AND landuse IS NOT NULL AND highway IS NULL AS is_area,
-    list_min(list_transform(vertices, lambda v: v.lat)) AS min_lat, list_max(list_transform(vertices, lambda v: v.lat)) AS max_lat,
-    list_min(list_transform(vertices, lambda v: v.lon)) AS min_lon, list_max(list_transform(vertices, lambda v: v.lon)) AS max_lon
-  FROM map_features
-  WHERE len(vertices) > 0
-    AND (highway IS NOT NULL OR landuse IN ('industrial', 'farmland', 'landfill'))
-), candidates AS (
-  SELECT s.name, s.latitude, s.longitude, s.x0, s.x1, s.y0, s.y1, f.*,
-    list_transform(range(1, len(f.vertices) + CASE WHEN f.is_area THEN 1 ELSE 0 END),
-      lambda i: {'ax': f.vertices[i].lon, 'ay': f.vertices[i].lat,
-            'bx': f.vertices[i % len(f.vertices) + 1].lon, 'by': f.vertices[i % len(f.vertices) + 1].lat}) AS segs
-  FROM squares s JOIN feats f
-    ON f.min_lat <= s.y1 AND f.max_lat >= s.y0 AND f.min_lon <= s.x1 AND f.max_lon >= s.x0
-), tested AS (
-  SELECT *,
-    (len(vertices) = 1 AND vertices[1].lon BETWEEN x0 AND x1 AND vertices[1].lat BETWEEN y0 AND y1)
-    OR (len(vertices) > 1 AND (
-      len(list_filter(segs, lambda g:
-        least(g.ax, g.bx) <= x1 AND greatest(g.ax, g.bx) >= x0
-        AND least(g.ay, g.by) <= y1 AND greatest(g.ay, g.by) >= y0
-        AND least((g.bx - g.ax) * (y0 - g.ay) - (g.by - g.ay) * (x0 - g.ax),
-                  (g.bx - g.ax) * (y0 - g.ay) - (g.by - g.ay) * (x1 - g.ax),
-                  (g.bx - g.ax) * (y1 - g.ay) - (g.by - g.ay) * (x0 - g.ax),
-                  (g.bx - g.ax) * (y1 - g.ay) - (g.by - g.ay) * (x1 - g.ax)) <= 0
-        AND greatest((g.bx - g.ax) * (y0 - g.ay) - (g.by - g.ay) * (x0 - g.ax),
-                     (g.bx - g.ax) * (y0 - g.ay) - (g.by - g.ay) * (x1 - g.ax),
-                     (g.bx - g.ax) * (y1 - g.ay) - (g.by - g.ay) * (x0 - g.ax),
-                     (g.bx - g.ax) * (y1 - g.ay) - (g.by - g.ay) * (x1 - g.ax)) >= 0)) > 0
-      OR (is_area AND list_sum(list_transform(segs, lambda g:
-        CASE WHEN ((g.ax > (x0 + x1) / 2) <> (g.bx > (x0 + x1) / 2))
-              AND ((y0 + y1) / 2 < (g.by - g.ay) * ((x0 + x1) / 2 - g.ax) / (g.bx - g.ax) + g.ay)
-             THEN 1 ELSE 0 END)) % 2 = 1)
-    )) AS hit
-  FROM candidates
-), land_use AS (
-  SELECT s.name, s.latitude, s.longitude,
-    CAST(count(*) FILTER (WHERE t.hit AND t.is_road) AS BIGINT) AS roads_count,
-    CAST(count(*) FILTER (WHERE t.hit AND t.is_industrial) AS BIGINT) AS industrial_count,
-    CAST(count(*) FILTER (WHERE t.hit AND t.is_farmland) AS BIGINT) AS agriculture_count,
-    CAST(count(*) FILTER (WHERE t.hit AND t.is_landfill) AS BIGINT) AS dumps_count
-  FROM sites s LEFT JOIN tested t
-    ON s.name = t.name AND s.latitude = t.latitude AND s.longitude = t.longitude
-  GROUP BY s.name, s.latitude, s.longitude
-)
+-- Follows the stages of dashboard_stages.sql.
 SELECT * FROM land_use

@@ -99,11 +99,11 @@ def stream_dir(spark: SparkSession, label: str, source: str, feeds: list[str]) -
 @lru_cache(maxsize=1)
 def code_fingerprint() -> str:
     """Digest of the package's source, so stage outputs written by another
-    version of the code are never reused."""
+    version of the code are never reused. The corpus jobs share no stage."""
     h = hashlib.sha1()
     root = Path(__file__).parent
     for f in sorted(root.rglob("*")):
-        if f.suffix in (".py", ".sql") and f.is_file():
+        if f.suffix == ".py" and f.is_file() and "llm" not in f.relative_to(root).parts:
             h.update(str(f.relative_to(root)).encode())
             h.update(f.read_bytes())
     return h.hexdigest()[:12]

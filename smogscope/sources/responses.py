@@ -59,8 +59,8 @@ def _valid(parsed: Column, body: Column) -> Column:
 
 
 def _number(c: Column) -> Column:
-    """A parsed JSON double with NaN mapped to null."""
-    return F.when(~F.isnan(c), c)
+    """A parsed JSON double; NaN and infinite values are null."""
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
 
 
 def _reason(status: Column, valid: Column, empty: Column | None = None) -> Column:

@@ -72,6 +72,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+def write_without_rows(df: DataFrame, path: str, partition: str) -> None:
+    """A table without rows that will be partitioned by a whole number: one empty
+    file tells readers its columns."""
+    df.limit(0).drop(partition).coalesce(1).write.parquet(f"{path}/{partition}=-1")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header, replacing earlier output."""
     df.write.mode("overwrite").option("header", True).csv(path)

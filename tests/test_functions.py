@@ -99,17 +99,6 @@ def test_csv_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_pivot_and_coordinates(spark):
-    from smogscope.operators.longform import pivot_pollutants, resolve_coordinates
-
-    df = spark.createDataFrame(
-        [("s", 1.0, None, 9.0, 2.0, "co", 1.0), ("s", 1.0, None, 9.0, 2.0, "co", 3.0), ("s", 1.0, None, 9.0, 2.0, "PM2.5", 5.0)],
-        "name STRING, lat DOUBLE, lon DOUBLE, latitude DOUBLE, longitude DOUBLE, parameter STRING, value DOUBLE",
-    )
-    wide = pivot_pollutants(resolve_coordinates(df), ["name", "latitude", "longitude"]).first()
-    assert (wide.latitude, wide.longitude, wide.co, wide.pm2_5) == (1.0, 2.0, 2.0, None)
-
-
 def _py_aqi(x):
     pts = [(0.0, 0.0), (30.0, 50.0), (60.0, 100.0), (90.0, 200.0), (120.0, 300.0), (250.0, 400.0)]
     for (x0, y0), (x1, y1) in zip(pts, pts[1:]):

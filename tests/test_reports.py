@@ -2,12 +2,14 @@
 
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from smogscope.models import training as T
 from smogscope.models.bundle import load_bundle_at
 from smogscope.models.evaluation import mean_auc
+from smogscope.models.search import fit_trees, fold_accuracies
 from smogscope.operators.events import pollution_events
 from smogscope.plans import attribution, batch, collection, dashboard, modeling
 from smogscope.sources.sinks import write_csv_table
@@ -98,13 +100,33 @@ def test_published_tables_hold_the_selection(spark, tables, scratch):
     assert again == sizes
 
 
-def test_first_rounds_equal_a_shorter_fit(spark, tables):
-    train = batch.training_frame(batch.Pipeline(spark, tables))
+def test_searched_settings_score_like_plain_fits(spark, tables):
+    """One setting of the search against a fit and a count per fold."""
+    train = batch.training_frame(batch.Pipeline(spark, tables)).where("split = 'train'")
     classes = T.fit_classes(train)
-    rows = T.prepare_training(train, classes)
-    fits = [T.fit_boosted(rows, len(classes), rounds, 3, 0.1) for rounds in (4, 2)]
-    a, b = ([r[0] for r in T.predict_indices(rows, m).select("_probs").collect()] for m in (T.after_rounds(fits[0], 2), fits[1]))
-    assert a == b
+    rows = T.encode(train, classes)
+    found = fold_accuracies(rows, T.LABEL_IDX, len(classes), [2, 8], [2, 3], [0.1])
+    assert set(found) == {(n, d, 0.1) for n in (2, 8) for d in (2, 3)}
+    shares = []
+    for fold in range(3):
+        model = T.fit_boosted(T.assemble(rows.where(F.col("fold") != fold)), len(classes), 8, 3, 0.1)
+        right = F.avg((F.col("_pred") == F.col(T.LABEL_IDX)).cast("double"))
+        shares.append(T.predict_indices(T.assemble(rows.where(F.col("fold") == fold)), model).agg(right).first()[0])
+    assert found[8, 3, 0.1] == pytest.approx(sum(shares) / 3, abs=0.04)
+
+
+def test_first_tree_splits_where_the_error_falls_most():
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, 32, (50, 3))
+    positive = (bins[:, 1] > 12) ^ (rng.random(50) < 0.1)
+    label = np.where(positive, 1.0, -1.0)
+    trees = fit_trees(bins, positive, 1, 1, 0.1)
+
+    def error(feature, cut):
+        sides = [label[bins[:, feature] <= cut], label[bins[:, feature] > cut]]
+        return sum(((side - side.mean()) ** 2).sum() for side in sides if len(side))
+
+    assert error(trees.features[0, 0], trees.cuts[0, 0]) == pytest.approx(min(error(f, c) for f in range(3) for c in range(32)))
 
 
 def test_spatial_validation_counts_every_reading(spark, tables):

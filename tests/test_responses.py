@@ -75,3 +75,14 @@ def test_parse_map_elements_distinct(spark):
     assert way.nodes == [10000000001, 10000000002, 10000000001] and way.lat is None
     assert way.tags == {"landuse": "Farmland"}
     assert out[("node", 10000000001)].nodes is None
+
+
+def test_infinite_values_are_no_readings(spark):
+    # Bodies made up for the test.
+    air = '{"list":[{"components":{"co":"Infinity","no":"-Infinity","no2":Infinity,"o3":4},"dt":1}]}'
+    weather = '{"main":{"temp":"Infinity","humidity":1e999},"wind":{"speed":3},"dt":1}'
+    site = (1, "S", 1.0, 2.0, TS, 200)
+    a = R.parse_air(spark.createDataFrame([(1, *site, air)], RESP)).first()
+    assert (a.co, a.no, a.no2, a.o3) == (None, None, None, 4.0)
+    w = R.parse_weather(spark.createDataFrame([(1, *site, weather)], RESP)).first()
+    assert (w.temperature, w.humidity, w.wind_speed) == (None, None, 3.0)

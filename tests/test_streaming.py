@@ -107,3 +107,33 @@ def test_upsert_batches_any_order_equal_whole(spark, data_dir, scratch):
     assert _rows(again) == _rows(whole)
     keys = ["name", "latitude", "longitude", "snapshot_id"]
     assert whole.select(*keys).distinct().count() == whole.count()
+
+
+def test_rows_without_a_run_are_kept(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    no_run = F.when(F.col("snapshot_id") % 3 > 0, F.col("snapshot_id")).alias("snapshot_id")
+    feeds = {}
+    for name in ("air_long", "weather_obs"):
+        df = read_table(spark, tables, name)
+        feeds[name] = df.select(*[no_run if c == "snapshot_id" else c for c in df.columns])
+        feeds[name].repartition(2).write.parquet(f"{scratch}/{name}")
+    got = run_long_aqi(
+        spark, tables, f"{scratch}/out", files_per_batch=1, air_path=f"{scratch}/air_long", weather_path=f"{scratch}/weather_obs"
+    )
+    expected = long_format_aqi(feeds["air_long"], feeds["weather_obs"], read_table(spark, tables, "land_use_counts"))
+    assert got.count() == expected.count() > 0
+    fetched = R.parse_air_with_fetch_time(read_table(spark, tables, "air_responses"))
+    fetched = fetched.select(*[no_run if c == "snapshot_id" else c for c in fetched.columns])
+    merged = merge_air_readings(spark, fetched.limit(0), f"{scratch}/air")
+    assert merged.count() == 0
+    for part in range(2):
+        merged = merge_air_readings(spark, fetched.where(F.col("fetch_id") % 2 == part), f"{scratch}/air")
+    assert _rows(merged) == _rows(merge_air_readings(spark, fetched, f"{scratch}/whole"))
+
+
+def test_streams_of_empty_tables_end_empty(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    for name in ("air_long", "weather_obs"):
+        read_table(spark, tables, name).limit(0).write.parquet(f"{scratch}/{name}")
+    got = run_long_aqi(spark, tables, f"{scratch}/out", air_path=f"{scratch}/air_long", weather_path=f"{scratch}/weather_obs")
+    assert got.count() == 0 and "aqi_category" in got.columns
