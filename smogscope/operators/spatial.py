@@ -2,11 +2,12 @@
 
 ``assemble_features`` resolves each way's node ids to ordered vertices with a
 shuffle join on node id. ``count_nearby`` is a range join written with
-DataFrame calls: both sides are exploded to grid cells, joined on the cell,
-each (site, feature) pair is kept in exactly one cell, bounding boxes
-prefilter, and an exact geometry test runs as SQL higher-order functions over
-the vertex array (segment-against-box clipping and, for areas, a point-in-
-polygon test for a square the polygon encloses).
+DataFrame calls, over grids of several cell sizes: a feature lies in at most
+four cells of the grid that suits its size, and a site looks into every grid.
+Each (site, feature) pair is kept in exactly one cell and bounding boxes
+prefilter; only then are the vertices of the features joined, and an exact
+geometry test runs as SQL higher-order functions over them (segment-against-box
+clipping and, for areas, a point-in-polygon test for a square the polygon encloses).
 """
 
 from __future__ import annotations
@@ -173,8 +174,24 @@ def site_squares(sites: DataFrame, dist_m: float = SEARCH_RADIUS_M) -> DataFrame
     )
 
 
-def _cells(lo: str, hi: str, cell: float) -> F.Column:
-    return F.sequence(F.floor(F.col(lo) / cell), F.floor(F.col(hi) / cell))
+# Cell sizes double from grid to grid; those of the last one span the globe.
+GRIDS = 16
+FEATURE_KEY = ["element_type", "element_id"]
+
+
+def _in_cells(df: DataFrame, cell_deg: float, y: tuple[str, str], x: tuple[str, str]) -> DataFrame:
+    """``df`` once for each cell of its ``grid`` that its bounds meet."""
+    size = F.lit(cell_deg) * F.pow(F.lit(2.0), "grid")
+    cells = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / F.col("size")), F.floor(F.col(high) / F.col("size"))))
+    return df.withColumn("size", size).withColumn("cy", cells(*y)).withColumn("cx", cells(*x))
+
+
+def feature_cells(features: DataFrame, cell_deg: float) -> DataFrame:
+    """At most four rows per feature: the cells it meets in the finest grid
+    whose cells are no smaller than the feature."""
+    extent = F.greatest(F.col("max_lat") - F.col("min_lat"), F.col("max_lon") - F.col("min_lon"))
+    grid = F.greatest(F.lit(0), F.ceil(F.log2(extent / cell_deg))).cast("int")
+    return _in_cells(features.withColumn("grid", F.coalesce(grid, F.lit(0))), cell_deg, ("min_lat", "max_lat"), ("min_lon", "max_lon"))
 
 
 def count_nearby(sites: DataFrame, features: DataFrame, dist_m: float = SEARCH_RADIUS_M, cell_deg: float = 0.02) -> DataFrame:
@@ -184,54 +201,35 @@ def count_nearby(sites: DataFrame, features: DataFrame, dist_m: float = SEARCH_R
     ``features`` is the output of :func:`assemble_features_with_vertices`.
     """
     distinct_sites = sites.select(*SITE_KEY).distinct()
-    squares = site_squares(distinct_sites, dist_m)
+    squares = site_squares(distinct_sites, dist_m).withColumn("grid", F.explode(F.sequence(F.lit(0), F.lit(GRIDS - 1))))
     cats = {"roads_count": F.col("highway").isNotNull()}
     for name, value in LANDUSE_CATEGORIES.items():
         cats[name] = F.coalesce(F.col("landuse") == value, F.lit(False))
     relevant = reduce_or(list(cats.values()))
-    feats = features.where((F.col("vertex_count") > 0) & relevant).select(
-        "element_type", "element_id", "vertices", "min_lat", "max_lat", "min_lon", "max_lon",
-        (F.col("closed") & F.col("landuse").isNotNull() & ~F.col("highway").isNotNull()).alias("is_area"),
-        *[c.alias(n) for n, c in cats.items()],
-    )
-    sq_cells = squares.select(
-        "*", F.explode(_cells("y0", "y1", cell_deg)).alias("cy")
-    ).select("*", F.explode(_cells("x0", "x1", cell_deg)).alias("cx"))
-    # A very large feature (a long road, a wide farmland) would explode into
-    # many cells; only cells inside the squares' overall extent can match, so
-    # its cell ranges are clipped to that extent (one scalar aggregate).
-    ext = squares.agg(F.min("y0"), F.max("y1"), F.min("x0"), F.max("x1")).first()
-    if ext[0] is None:
-        return distinct_sites.select(*SITE_KEY, *[F.lit(0).cast("bigint").alias(n) for n in cats])
-    feats = feats.withColumns(
-        {
-            "_fy0": F.greatest(F.col("min_lat"), F.lit(ext[0])),
-            "_fy1": F.least(F.col("max_lat"), F.lit(ext[1])),
-            "_fx0": F.greatest(F.col("min_lon"), F.lit(ext[2])),
-            "_fx1": F.least(F.col("max_lon"), F.lit(ext[3])),
-        }
-    ).where((F.col("_fy0") <= F.col("_fy1")) & (F.col("_fx0") <= F.col("_fx1")))
-    ft_cells = feats.select(
-        "*", F.explode(_cells("_fy0", "_fy1", cell_deg)).alias("cy")
-    ).select("*", F.explode(_cells("_fx0", "_fx1", cell_deg)).alias("cx")).drop("_fy0", "_fy1", "_fx0", "_fx1")
-    pairs = sq_cells.join(ft_cells, ["cy", "cx"])
+    feats = features.where((F.col("vertex_count") > 0) & relevant)
+    bounds = feats.select(*FEATURE_KEY, "min_lat", "max_lat", "min_lon", "max_lon")
+    near = _in_cells(squares, cell_deg, ("y0", "y1"), ("x0", "x1")).join(feature_cells(bounds, cell_deg).drop("size"), ["grid", "cy", "cx"])
     # Keep each pair once: in the cell holding the low corner of the overlap of
     # the two bounding boxes. The overlap test prefilters the exact test.
-    pairs = pairs.where(
+    near = near.where(
         (F.col("min_lon") <= F.col("x1")) & (F.col("max_lon") >= F.col("x0"))
         & (F.col("min_lat") <= F.col("y1")) & (F.col("max_lat") >= F.col("y0"))
-        & (F.col("cy") == F.floor(F.greatest("y0", "min_lat") / cell_deg))
-        & (F.col("cx") == F.floor(F.greatest("x0", "min_lon") / cell_deg))
+        & (F.col("cy") == F.floor(F.greatest("y0", "min_lat") / F.col("size")))
+        & (F.col("cx") == F.floor(F.greatest("x0", "min_lon") / F.col("size")))
+    ).select(*SITE_KEY, "x0", "x1", "y0", "y1", *FEATURE_KEY)
+    shapes = feats.select(
+        *FEATURE_KEY, "vertices", (F.col("closed") & F.col("landuse").isNotNull() & ~F.col("highway").isNotNull()).alias("is_area"),
+        *[c.alias(n) for n, c in cats.items()],
     )
-    pairs = pairs.withColumns(
+    pairs = near.join(shapes, FEATURE_KEY).withColumns(
         {
             "px": (F.col("x0") + F.col("x1")) / 2,
             "py": (F.col("y0") + F.col("y1")) / 2,
         }
     ).withColumn("segs", F.expr(_SEGMENTS))
-    hits = pairs.where(_touches_square()).select(*SITE_KEY, "element_type", "element_id", *cats.keys())
+    hits = pairs.where(_touches_square()).select(*SITE_KEY, *FEATURE_KEY, *cats.keys())
     # A site whose square was split at the antimeridian may meet a feature twice.
-    hits = hits.dropDuplicates(SITE_KEY + ["element_type", "element_id"])
+    hits = hits.dropDuplicates(SITE_KEY + FEATURE_KEY)
     counts = hits.groupBy(*SITE_KEY).agg(*[F.count_if(F.col(n)).alias(n) for n in cats])
     return distinct_sites.join(counts, SITE_KEY, "left").select(
         *SITE_KEY, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in cats]

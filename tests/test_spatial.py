@@ -4,7 +4,7 @@ import math
 import random
 
 from smogscope.config import EARTH_RADIUS_M
-from smogscope.operators.spatial import assemble_features, assemble_features_with_vertices, count_nearby
+from smogscope.operators.spatial import assemble_features, assemble_features_with_vertices, count_nearby, feature_cells
 
 ELEM = "element_type STRING, element_id BIGINT, lat DOUBLE, lon DOUBLE, nodes ARRAY<BIGINT>, tags MAP<STRING,STRING>"
 H = math.degrees(2000 / EARTH_RADIUS_M)
@@ -128,6 +128,11 @@ def test_random_features_match_brute_force(spark):
         else:
             f["landuse"] = kind
         feats.append(f)
+    # Across a whole country: one ring around all sites, one line through them.
+    feats.append({"pts": [(60.0, 5.0), (80.0, 5.0), (80.0, 25.0), (60.0, 25.0)], "closed": True, "landuse": "farmland"})
+    feats.append({"pts": [(60.0, 12.1), (80.0, 12.1)], "closed": False, "highway": "motorway"})
+    cells = feature_cells(assemble_features_with_vertices(spark.createDataFrame(_elements(feats), ELEM)), 0.02)
+    assert max(r["count"] for r in cells.groupBy("element_type", "element_id").count().collect()) <= 4
     got = _run(spark, sites, feats)
     for s in sites:
         exp = _brute(s, feats)

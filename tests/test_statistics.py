@@ -27,6 +27,14 @@ def test_quantiles_over_many_partitions(spark):
     assert got["b"] == pytest.approx(np.quantile(-values, [0.1, 0.5, 0.9]).tolist())
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 6, 7, 50, 30_000])
+def test_quantiles_of_any_number_of_values(spark, size):
+    values = np.random.default_rng(size).integers(0, 9 * size, size) / 7
+    df = spark.createDataFrame([(float(v),) for v in values], "a DOUBLE")
+    shares = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    assert exact_quantiles(df, ["a"], shares)["a"] == pytest.approx(np.quantile(values, shares).tolist())
+
+
 def test_correlations_over_complete_pairs(spark):
     rows = [(1e9 + 1, 2.0, 5.0, None), (1e9 + 2, 4.1, 5.0, None), (1e9 + 3, None, 5.0, None), (1e9 + 4, 7.9, None, None), (None, 1.0, 6.0, None)]
     wide = spark.createDataFrame(rows, "aqi DOUBLE, co DOUBLE, o3 DOUBLE, no2 DOUBLE")
