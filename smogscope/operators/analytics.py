@@ -10,6 +10,8 @@ list of sources rather than a cross join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -312,6 +314,28 @@ def heat_grid(df: DataFrame, cell_deg: float = 0.25) -> DataFrame:
     )
 
 
+def density_surface(df: DataFrame, cell_deg: float = 0.01, reach: int = 5, width: float = 2.0) -> DataFrame:
+    """Smoothed PM2.5: every reading spreads over the square of cells up to
+    ``reach`` away, with shares that fall like a bell curve and add up to 1.
+
+    Readings are summed per cell first, then spread along latitude and then
+    along longitude, so work grows with the cells in use. Readings without a
+    finite place or value are left out.
+    """
+    finite = lambda c: F.abs(F.col(c)) < float("inf")
+    bell = [math.exp(-(i**2) / (2 * width**2)) for i in range(-reach, reach + 1)]
+    steps = F.inline(F.array(*[F.struct(F.lit(i).alias("step"), F.lit(w / sum(bell)).alias("share")) for i, w in enumerate(bell, -reach)]))
+    cell = lambda c, name: F.floor(F.col(c) / cell_deg).cast("bigint").alias(name)
+    cells = df.where(finite("latitude") & finite("longitude") & finite("pm2_5")).groupBy(cell("latitude", "cell_lat"), cell("longitude", "cell_lon")).agg(
+        F.count("*").cast("double").alias("weight"), F.sum("pm2_5").cast("double").alias("density")
+    )
+    for axis, other in (("cell_lat", "cell_lon"), ("cell_lon", "cell_lat")):
+        cells = cells.select("*", steps).groupBy((F.col(axis) + F.col("step")).alias(axis), other).agg(
+            F.sum(F.col("weight") * F.col("share")).alias("weight"), F.sum(F.col("density") * F.col("share")).alias("density")
+        )
+    return cells.select("cell_lat", "cell_lon", "weight", "density", (F.col("density") / F.col("weight")).alias("smooth_pm2_5"))
+
+
 def top_events(df: DataFrame, threshold: float = 50.0, n: int = 15) -> DataFrame:
     """The ``n`` highest readings with PM2.5 at or above ``threshold``, worst first.
 

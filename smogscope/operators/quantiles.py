@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +33,10 @@ def _brackets(df: DataFrame, cols: list[str], shares: list[float]) -> list[tuple
     return [(*w, *found[i]) for i, w in enumerate(wanted)]
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], shares: list[float]) -> dict[str, list[float | None]]:
+def exact_quantiles(df: DataFrame, cols: list[str], shares: list[float], interpolate: bool = True) -> dict[str, list[float | None]]:
     """Quantiles of each column over its non-null values, interpolated between
-    the two nearest ranks; null for a column without values.
+    the two nearest ranks; null for a column without values. Without
+    ``interpolate``, the smallest value that has at least the share at or below it.
 
     A sketch brackets every quantile first, so that only the few values between
     the brackets are shuffled. Those are counted and sorted over all partitions,
@@ -58,7 +60,11 @@ def exact_quantiles(df: DataFrame, cols: list[str], shares: list[float]) -> dict
     parts = defaultdict(list)
     for bracket, part, n in sorted(placed.groupBy("bracket", "part").agg(F.sum("n")).collect()):
         parts[bracket].append((part, n))
-    places = [share * (size - 1) for _, share, size, _, _ in brackets]
+    if interpolate:
+        places = [share * (size - 1) for _, share, size, _, _ in brackets]
+    else:
+        # In fractions, as a rounding error could miss the rank by one.
+        places = [max(0, math.ceil(Fraction(share).limit_denominator(10**6) * size) - 1) for _, share, size, _, _ in brackets]
     wanted = []
     for bracket, rank in {(i, edge(place)) for i, place in enumerate(places) for edge in (math.floor, math.ceil)}:
         before = below[bracket]

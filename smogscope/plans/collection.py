@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogscope.config import COUNTS, POLLUTANTS, WEATHER
+from smogscope.operators.matching import match_sites, nearest_weather
+from smogscope.operators.monitoring import feature_drift as drift
+from smogscope.operators.monitoring import refetch_list as missing_fetches
 from smogscope.operators.prepare import approx_medians, exact_medians
 from smogscope.operators.prepare import prepare_readings as prepare
 from smogscope.operators.spatial import FEATURE_COLUMNS
 from smogscope.plans import batch as B
-from smogscope.session import configure
+from smogscope.session import configure, new_work_dir
 from smogscope.sources.tables import read_csv_table
 
 
@@ -119,3 +122,32 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return rows.groupBy("table_name", "reject_reason").agg(F.count(F.lit(1)).alias("responses"))
+
+
+def match_weather_by_time(spark: SparkSession, tables_dir: str, max_gap_hours: float = 3) -> DataFrame:
+    """Air readings with the weather measured nearest in time at their site, written as a table."""
+    p = B.Pipeline(spark, tables_dir)
+    out = new_work_dir(spark, "weather-by-time")
+    B.write_parquet(nearest_weather(B.air_table(p), B.weather_table(p), int(max_gap_hours * 3600)), out)
+    return spark.read.parquet(out)
+
+
+def refetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site visits whose air or weather fetch has to be repeated."""
+    p = B.Pipeline(spark, tables_dir)
+    return missing_fetches({"air": (p.table("air_responses"), B.air_table(p)), "weather": (p.table("weather_responses"), B.weather_table(p))})
+
+
+def feature_drift(spark: SparkSession, tables_dir: str, reference_end: str = "2025-04-01") -> DataFrame:
+    """How far each month's readings have moved from those before ``reference_end``."""
+    return drift(B.readings_table(B.Pipeline(spark, tables_dir)), reference_end)
+
+
+def match_survey_sites(spark: SparkSession, surveys: DataFrame, stations: DataFrame, review_dir: str | None = None) -> DataFrame:
+    """Surveys with the monitoring site each belongs to; those without one are
+    also written to a table for review."""
+    out = new_work_dir(spark, "survey-sites")
+    B.write_parquet(match_sites(surveys, stations), out)
+    matched = spark.read.parquet(out)
+    B.write_parquet(matched.where("site_name IS NULL"), review_dir or f"{out}-unmatched")
+    return matched

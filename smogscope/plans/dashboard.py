@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from smogscope.operators import analytics as A
 from smogscope.operators.augment import extend_history
 from smogscope.operators.events import pollution_events as find_events
+from smogscope.operators.summaries import read_summaries, refresh
 from smogscope.plans.batch import Pipeline, dashboard_table
-from smogscope.session import new_work_dir
+from smogscope.session import job_dir, new_work_dir
 from smogscope.sources.sinks import write_csv, write_parquet
 from smogscope.sources.tables import read_table
 
@@ -132,6 +133,19 @@ def pollution_events(spark: SparkSession, tables_dir: str, max_gap_hours: float
     return find_events(dashboard(spark, tables_dir), max_gap_hours)
 
 
+def density_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smooth PM2.5 surface for the heat map."""
+    return A.density_surface(dashboard(spark, tables_dir))
+
+
+def refresh_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored daily summaries up to date and return them."""
+    readings = dashboard(spark, tables_dir)
+    target = job_dir(spark, "daily-summaries", tables_dir)
+    refresh(spark, readings, target)
+    return read_summaries(spark, readings, target)
+
+
 # The tables behind the dashboard, each made from the selected readings alone.
 PUBLISHED = {
     "pollution_summary": A.summary,

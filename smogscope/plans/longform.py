@@ -40,3 +40,12 @@ def long_format_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_aqi_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.site_aqi_ranking(long_format_aqi(spark, tables_dir))
+
+
+def multi_pollutant_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily index of every site from all regulated pollutants, written as a table."""
+    configure(spark)
+    out = f"{_root(spark, tables_dir)}/daily_index"
+    if not is_complete(spark, out):
+        write_parquet(L.daily_index(read_table(spark, tables_dir, "air_long")), out)
+    return spark.read.parquet(out)

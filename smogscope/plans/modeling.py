@@ -17,7 +17,10 @@ from smogscope.config import FEATURE_NAMES, FEATURES, SITE_KEY, TARGET
 from smogscope.functions.scaling import scaler_ranges
 from smogscope.models import training as T
 from smogscope.models.bundle import load_bundle, load_bundle_at, save_bundle
+from smogscope.models.calibration import accuracy_by_level, calibrate, fit_calibration, held_out_predictions, with_top
 from smogscope.models.evaluation import classification_report, confusion_matrix, mean_auc
+from smogscope.models.explain import explain_forest, read_forest
+from smogscope.models.explain import permutation_importance as measure_importance
 from smogscope.models.search import fold_accuracies
 from smogscope.plans import batch as B
 from smogscope.session import new_work_dir
@@ -290,3 +293,43 @@ def spatial_validation(
     return blocks.join(correct, block).select(
         *block, "fold", "sites", "readings", "correct", (F.col("correct") / F.col("readings")).alias("accuracy")
     )
+
+
+def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature moved the probability of every reading's predicted
+    source, by the balanced forest."""
+    p = B.Pipeline(spark, tables_dir)
+    root = "models/weighted_forest"
+    train_weighted_forest(spark, tables_dir)
+    if not p.done(f"{root}/explanations"):
+        bundle = load_bundle_at(spark, p.path(f"{root}/standard"))
+        trees = read_forest(spark, p.path(f"{root}/standard/forest"))
+        write_parquet(explain_forest(B.training_frame(p), trees, bundle.classes, PREDICTION_KEEP), p.path(f"{root}/explanations"))
+    return p.read(f"{root}/explanations")
+
+
+def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy that the trained model loses on test readings without each feature."""
+    p = B.Pipeline(spark, tables_dir)
+    bundle = load_bundle(spark, ensure_trained(p))
+    return measure_importance(_split_rows(p, "test"), bundle, B.IDENTITY)
+
+
+def calibrate_confidence(spark: SparkSession, tables_dir: str, fit=T.fit_ensemble) -> DataFrame:
+    """Test predictions with a confidence learned from held-out training rows.
+
+    The calibration is saved beside the model, with the stated and the observed
+    accuracy of each confidence level.
+    """
+    p = B.Pipeline(spark, tables_dir)
+    root = ensure_trained(p)
+    if not p.done(f"{DEFAULT_ROOT}/calibrated"):
+        folder = new_work_dir(spark, "held-out-predictions")
+        write_parquet(held_out_predictions(_split_rows(p, "train"), fit), folder)
+        model = fit_calibration(spark.read.parquet(folder))
+        model.write().overwrite().save(f"{root}/calibration")
+        scored = with_top(p.read(f"{DEFAULT_ROOT}/test_predictions"))
+        calibrated = calibrate(scored, model).drop("probabilities")
+        write_parquet(accuracy_by_level(calibrated).coalesce(1), f"{root}/confidence_levels")
+        write_parquet(calibrated, f"{root}/calibrated")
+    return p.read(f"{DEFAULT_ROOT}/calibrated")
