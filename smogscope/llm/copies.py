@@ -76,7 +76,7 @@ def merge_tree(runs: DataFrame, keep_largest: bool, partitions: int) -> DataFram
     for r in range(rounds):
         step = fan**r
         digit = lambda name: (F.floor(F.col(name) / step) % fan).cast("int") * step
-        runs = level(runs.withColumn("slot", F.col("slot") - digit("slot") + digit("home")).repartition(width, "slot"))
+        runs = level(runs.withColumn("slot", F.col("slot") - digit("slot") + digit("home")).repartitionById(width, "slot"))
     return runs.select("digest", F.col("doc_id").alias("keep_id"), F.col("at").alias("keep_at"), F.col("copies").alias("group_size"))
 
 

@@ -24,7 +24,7 @@ WINDOW_WORDS = 13
 # A document is contaminated when at least one word in so many is a benchmark's.
 CLEAN_RATIO = 20
 # Benchmark text that one pass over the documents looks up, at most.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 4_000_000
 
 
 class Phrases(NamedTuple):

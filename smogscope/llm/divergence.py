@@ -27,25 +27,24 @@ SMOOTHING = 5
 TOP_TERMS = 50
 SCALE = 1_000_000_000
 
-# Terms of one block as a power of two, and sources of one language that meet in a task.
-BLOCK_BITS = 14
+# Most terms of one block as a power of two, and sources of one language that meet in a task.
+BLOCK_BITS = 16
 TILE = 16
 _SLICE_BYTES = 1 << 22
-_HELD_TERMS = 200_000
+_HELD_TERMS = 500_000
 
 COUNTS = "lang STRING, source STRING, term STRING, n BIGINT, docs BIGINT"
 PRICES = "lang STRING, one STRING, other STRING, value BIGINT"
 
 
-def count_terms(text: bytes) -> Counter:
-    """Terms of one text. A long text is read in slices that end between terms."""
-    text, low, found = text.lower(), 0, Counter()
+def term_lists(text: bytes) -> Iterator[list[bytes]]:
+    """Terms of one text, slice by slice; slices end between terms."""
+    text, low = text.lower(), 0
     while low < len(text):
         gap = NO_TERM.search(text, low + _SLICE_BYTES)
         high = gap.start() if gap else len(text)
-        found.update(TERM.findall(text, low, high))
+        yield TERM.findall(text, low, high)
         low = high
-    return found
 
 
 def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,10 +66,12 @@ def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         texts = batch.column("text").cast(pa.large_binary())
         for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
             counts, docs = groups.setdefault((lang, source), (Counter({b"": 0}), Counter()))
-            own = count_terms(text.as_py())
             held -= len(counts)
-            counts.update(own)
-            docs.update(own.keys())
+            seen = set()
+            for terms in term_lists(text.as_py()):
+                counts.update(terms)
+                seen.update(terms)
+            docs.update(seen)
             held += len(counts)
             if held > _HELD_TERMS:
                 yield flush()
@@ -179,21 +180,21 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms
     gives no row, and a language without common terms has pairs of value 0.
     """
     plain = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counted = stored(
-        plain.mapInArrow(count_batches, COUNTS).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")),
-        "term-counts",
-    )
-    # Numbered once and written, so that every later step sees the same numbers.
-    common = stored(
-        counted.where("term != ''").groupBy("lang", "term")
-        .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents)
-        .select("lang", "term", "lang_n", F.monotonically_increasing_id().alias("id")),
+    counted = plain.mapInArrow(count_batches, COUNTS).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # One row per source and term. A term's number is that of its first row, and
+    # is written once, so that every later step sees the same numbers.
+    of_term = Window.partitionBy("lang", "term")
+    kept = stored(
+        counted.withColumn("row", F.monotonically_increasing_id())
+        .select("lang", "source", "term", "n", "row", F.sum("n").over(of_term).alias("lang_n"), F.sum("docs").over(of_term).alias("docs"), F.min("row").over(of_term).alias("id"))
+        .where((F.col("docs") >= min_documents) | (F.col("term") == "")),
         "common-terms",
     )
-    rows = counted.select("lang", "source", "term", "n").join(common, ["lang", "term"])
-    languages = common.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("lang_n").alias("lang_total"))
+    rows = kept.where("term != ''")
+    first = F.col("row") == F.col("id")
+    languages = rows.groupBy("lang").agg(F.count_if(first).alias("vocabulary"), F.sum("n").alias("lang_total"))
     totals = rows.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    found = counted.where("term = ''").select("lang", "source")
+    found = kept.where("term = ''").select("lang", "source")
     groups = stored(
         found.join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
         .join(found.groupBy("lang").agg(F.ceil(F.count("*") / TILE).alias("tiles")), "lang")
@@ -211,7 +212,7 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms
     block = F.shiftright("id", BLOCK_BITS)
     entries = rows.groupBy("lang", "source", block.alias("block")).agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("entries"))
     # One more block without terms keeps the pairs of a language that has no common term.
-    blocks = common.groupBy("lang", block.alias("block")).agg(F.count("*").alias("terms")).union(
+    blocks = rows.groupBy("lang", block.alias("block")).agg(F.count_if(first).alias("terms")).union(
         groups.select("lang", F.lit(-1).cast("long"), F.lit(0).cast("long")).distinct()
     )
     lists = groups.join(blocks, "lang").join(entries, ["lang", "source", "block"], "left")

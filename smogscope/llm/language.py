@@ -37,13 +37,12 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
 
 
-def indicators(text: Text, grams: GramPresence) -> Iterator[np.ndarray]:
+def normalised(present: Iterator[np.ndarray], bits: int = GRAM_BITS) -> Iterator[np.ndarray]:
     """Matrices of length-normalised n-gram indicators, some rows at a time."""
-    lowered = Text(LOWER[text.data], text.offsets)
-    rows = np.zeros((_BATCH, 1 << grams.bits), dtype=np.float32)
+    rows = np.zeros((_BATCH, 1 << bits), dtype=np.float32)
     filled = 0
-    for present in grams(lowered):
-        rows[filled, present] = 1 / np.sqrt(max(1, len(present)))
+    for buckets in present:
+        rows[filled, buckets] = 1 / np.sqrt(max(1, len(buckets)))
         filled += 1
         if filled == _BATCH:
             yield rows
@@ -53,11 +52,22 @@ def indicators(text: Text, grams: GramPresence) -> Iterator[np.ndarray]:
         yield rows[:filled]
 
 
-def fit_language(text: Text, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Fit one-versus-rest kernel ridge regression on labelled texts. The first
-    texts are the landmarks, so they should hold every language."""
+def _present(text: Text, grams: GramPresence) -> Iterator[np.ndarray]:
+    return grams(Text(LOWER[text.data], text.offsets))
+
+
+def _training_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    grams = GramPresence(GRAM_SIZES, GRAM_BITS)
+    for part, text in chunks(batches, "text"):
+        rows = [buckets.astype(np.int32) for buckets in _present(text, grams)]
+        yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("place"), pa.array(rows, pa.list_(pa.int32()))], names=["lang", "place", "grams"])
+
+
+def fit_language(rows: list[np.ndarray], labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+    """Fit one-versus-rest kernel ridge regression on the n-gram buckets of
+    labelled texts. The first texts are the landmarks, so they should hold every language."""
     languages = sorted(set(labels))
-    x = np.concatenate([m.copy() for m in indicators(text, GramPresence(GRAM_SIZES, GRAM_BITS))])
+    x = np.concatenate([m.copy() for m in normalised(iter(rows))])
     chosen = x[: max(landmarks, len(languages))]
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     kept = values > 1e-6 * values[-1]
@@ -93,12 +103,13 @@ def train_language(docs: DataFrame, may_learn: Column, max_rows: int = TRAINING_
     turn = F.xxhash64("doc_id", "text")
     drawn = known.select("text", "lang", turn.alias("turn")).join(F.broadcast(shares), "lang").where(F.pmod("turn", "total") < 2 * F.col("share") + 20)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod("turn", "total"), "turn"))
-    rows = drawn.withColumn("place", place).where(F.col("place") <= F.col("share")).select("text", "lang", "place").toArrow()
+    # Only the n-grams' buckets reach the driver, not the texts.
+    rows = drawn.withColumn("place", place).where(F.col("place") <= F.col("share")).select("text", "lang", "place").mapInArrow(
+        _training_grams, "lang STRING, place INT, grams ARRAY<INT>"
+    ).toArrow()
     # The first of every language, then the second, and so on.
     rows = rows.sort_by([("place", "ascending"), ("lang", "ascending")])
-    whole = pa.RecordBatch.from_arrays([rows["text"].cast(pa.large_string()).combine_chunks(), rows["lang"].combine_chunks()], names=["text", "lang"])
-    ((_, text),) = chunks(iter([whole]), "text", limit=1 << 60)
-    return fit_language(text, rows["lang"].to_pylist())
+    return fit_language([buckets.values.to_numpy() for buckets in rows["grams"]], rows["lang"].to_pylist())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -114,7 +125,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             if model is None:
                 names, best = [UNDETERMINED] * part.num_rows, np.zeros(part.num_rows)
             else:
-                scores = np.concatenate([(m @ model.landmarks.T) @ model.weights for m in indicators(text, grams)])
+                scores = np.concatenate([(m @ model.landmarks.T) @ model.weights for m in normalised(_present(text, grams))])
                 best = np.clip(scores.max(axis=1), 0, 1).astype(np.float64)
                 lettered = part.column("lettered").to_pylist()
                 names = [model.languages[k] if ok else UNDETERMINED for k, ok in zip(scores.argmax(axis=1), lettered)]

@@ -168,8 +168,9 @@ def scan_licenses(
     whole = F.col("exact") & (F.col("votes") == F.col("pairs"))
     likely = ~F.col("exact") & (F.col("votes") >= MIN_SHARE * F.col("pairs"))
     span = F.struct(F.col("low").alias("low"), (F.col("low") + F.col("pairs") + 1).alias("end"), F.lit(1.0).alias("share"))
-    spans_of = F.udf(_compared, "ARRAY<STRUCT<low: INT, end: INT, share: DOUBLE>>")
-    compared = merged.withColumn("notices", spans_of(F.when(likely, F.col("diagonals")), "pairs", "needed")).withColumn(
+    spans_of = F.udf(_compared, "ARRAY<STRUCT<low: INT, end: INT, share: DOUBLE>>", useArrow=True)
+    # All else goes before the comparison, but for the row that stands for the document.
+    compared = merged.where(F.col("template").isNull() | whole | likely).withColumn("notices", spans_of(F.when(likely, F.col("diagonals")), "pairs", "needed")).withColumn(
         "found", F.when(whole, F.array(span)).otherwise(F.col("notices"))
     )
     found = F.size("found") > 0

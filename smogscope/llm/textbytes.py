@@ -81,8 +81,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     return Words(start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
 
 
-def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each byte range, from one running sum."""
+def _weighted_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums of every byte's value times the power of its place, from 0."""
     global _powers, _inverses
     if len(_powers) <= len(data):
         _powers = np.full(len(data) + 1, _BASE)
@@ -92,12 +92,43 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
         np.cumprod(_inverses, out=_inverses)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * _powers[: len(data)], out=sums[1:])
-    h = (sums[end] - sums[start]) * _inverses[start]
+    return sums
+
+
+def _long_sum(data: np.ndarray) -> np.uint64:
+    """The last of the weighted sums of a very long range, part by part."""
+    total = 0
+    for low in range(0, len(data), CHUNK_BYTES):
+        total += int(_weighted_sums(data[low : low + CHUNK_BYTES])[-1]) * pow(int(_BASE), low, 1 << 64)
+    return np.uint64(total % (1 << 64))
+
+
+def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit polynomial hash of each byte range, given in order of their
+    starts. Memory depends on the number of ranges, not on the bytes."""
+    h = np.zeros(len(start), dtype=np.uint64)
+    for low, high in span_blocks(end - start):
+        first, last = int(start[low]), int(end[low:high].max())
+        if high == low + 1 and last - first > CHUNK_BYTES:
+            h[low] = _long_sum(data[first:last])
+            continue
+        for i, j in _close_ranges(start, low, high):
+            first, last = int(start[i]), int(end[i:j].max())
+            sums, own = _weighted_sums(data[first:last]), start[i:j] - first
+            h[i:j] = (sums[end[i:j] - first] - sums[own]) * _inverses[own]
     h ^= h >> np.uint64(31)
     h *= np.uint64(0xBF58476D1CE4E5B9)
     return h ^ (h >> np.uint64(29))
 
 
+def _close_ranges(start: np.ndarray, low: int, high: int) -> Iterator[tuple[int, int]]:
+    """Runs of ranges that start within ``CHUNK_BYTES`` of the first of them."""
+    while low < high:
+        end = min(high, int(np.searchsorted(start, start[low] + CHUNK_BYTES, side="right")))
+        yield low, end
+        low = end
+
+
 def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For groups of the given sizes: each member's group and its place in it."""
     group = np.repeat(np.arange(len(counts)), counts)
@@ -127,15 +158,30 @@ class GramPresence:
         self.sizes, self.bits = sizes, bits
         self._last = np.zeros(1 << bits, dtype=np.int64)
 
-    def __call__(self, text: Text) -> Iterator[np.ndarray]:
-        """Bucket numbers per text, each once."""
-        data = text.data.astype(np.uint64)
-        codes = []
+    def _codes(self, data: np.ndarray) -> list[np.ndarray]:
+        """Bucket of the n-gram at every byte, per size."""
+        data, codes = data.astype(np.uint64), []
         for size in self.sizes:
             code = np.full(max(0, len(data) - size + 1), size, dtype=np.uint64)
             for j in range(size):
                 code = (code << np.uint64(8)) | data[j : len(data) - size + 1 + j]
             codes.append(((code * _BASE) >> np.uint64(64 - self.bits)).astype(np.int64))
+        return codes
+
+    def _of_long_text(self, data: np.ndarray) -> np.ndarray:
+        """Bucket numbers of one text, slice by slice; slices overlap by an n-gram."""
+        found = np.zeros(1 << self.bits, dtype=bool)
+        for low in range(0, len(data), CHUNK_BYTES):
+            for code in self._codes(data[low : low + CHUNK_BYTES + max(self.sizes) - 1]):
+                found[code] = True
+        return np.flatnonzero(found)
+
+    def __call__(self, text: Text) -> Iterator[np.ndarray]:
+        """Bucket numbers per text, each once."""
+        if len(text.offsets) == 2 and len(text.data) > CHUNK_BYTES:
+            yield self._of_long_text(text.data)
+            return
+        codes = self._codes(text.data)
         for low, high in zip(text.offsets[:-1], text.offsets[1:]):
             own = [c[low : max(low, high - size + 1)] for c, size in zip(codes, self.sizes)]
             grams = np.concatenate(own)

@@ -23,6 +23,8 @@ from smogscope.llm.rows import stored
 from smogscope.llm.tokens import END_OF_TEXT, TextEncoder
 
 SEQUENCE_TOKENS = 1024
+# Text that one shard holds, about.
+SHARD_TEXT_BYTES = 128 << 20
 ROUNDS = 6
 # Sequences one task may cut, as a power of two.
 TASK_BITS = 32
@@ -138,9 +140,8 @@ def write_training_order(
     of an input partition is padded, with end marks. ``folder`` is a URI or
     absolute path that all executors see.
     """
-    spark = docs.sparkSession
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    shards = shards or 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_TEXT_BYTES
     size = max(1, texts.rdd.getNumPartitions()) << TASK_BITS
     width = 2 if vocabulary_size(vocabulary) <= 1 << 16 else 4
     ordered = (

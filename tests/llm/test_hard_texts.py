@@ -3,13 +3,16 @@
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from smogscope.llm import textbytes
 from smogscope.llm.copies import drop_copies
 from smogscope.llm.pages import extract_main_text, leaf_blocks, train_extractor
 from smogscope.llm.secrets import BASE_RULES, find_secrets
 from smogscope.llm.simhash import drop_near_copies
+from smogscope.llm.textbytes import ALPHANUMERIC, Text, find_words
 from smogscope.llm.tokens import TextEncoder
 from tests.llm.test_tokens import tokenizer
 
@@ -51,3 +54,21 @@ def test_rows_made_from_one_file_row_are_told_apart(spark, scratch):
     for drop in (drop_copies, drop_near_copies):
         assert sorted(r.text for r in drop(words).collect()) == ["x", "y", "z"]
         assert drop(docs.union(docs)).count() == drop(docs.where("doc_id > 0").select("text", "doc_id")).count() == 3
+
+
+def test_slices_of_long_texts_change_nothing(monkeypatch):
+    rng = np.random.default_rng(4)
+    data = rng.choice(np.frombuffer(b"abcdefghij  ", dtype=np.uint8), 40_000)
+    data[5000:9000] = ord("x")
+    text = Text(data, np.array([0, len(data)]))
+    words = find_words(data, text.offsets, ALPHANUMERIC)
+    start, end = words.start[:-2], words.end[2:]
+
+    def views():
+        grams = next(textbytes.GramPresence((2, 3), 12)(text))
+        return [textbytes.range_hashes(data, *spans).tolist() for spans in ((words.start, words.end), (start, end))], sorted(grams.tolist())
+
+    whole = views()
+    monkeypatch.setattr(textbytes, "CHUNK_BYTES", 700)
+    monkeypatch.setattr(textbytes.span_blocks, "__defaults__", (700,))
+    assert views() == whole
