@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smogscope.config import FEATURE_NAMES, FEATURES, SITE_KEY, TARGET
+from smogscope.config import FEATURE_NAMES, FEATURES, POLLUTANTS, SITE_KEY, TARGET
 from smogscope.functions.scaling import scaler_ranges
 from smogscope.models import training as T
 from smogscope.models.bundle import load_bundle, load_bundle_at, save_bundle
@@ -21,6 +21,7 @@ from smogscope.models.calibration import accuracy_by_level, calibrate, fit_calib
 from smogscope.models.evaluation import classification_report, confusion_matrix, mean_auc
 from smogscope.models.explain import explain_forest, read_forest
 from smogscope.models.explain import permutation_importance as measure_importance
+from smogscope.models.mixtures import activities, find_mixtures
 from smogscope.models.search import fold_accuracies
 from smogscope.plans import batch as B
 from smogscope.session import new_work_dir
@@ -333,3 +334,26 @@ def calibrate_confidence(spark: SparkSession, tables_dir: str, fit=T.fit_ensembl
         write_parquet(accuracy_by_level(calibrated).coalesce(1), f"{root}/confidence_levels")
         write_parquet(calibrated, f"{root}/calibrated")
     return p.read(f"{DEFAULT_ROOT}/calibrated")
+
+
+def apportion_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which mixtures of pollutants occur together, and how much of each
+    pollutant they bring, found without the rule labels.
+
+    Every reading's activities are written beside the result.
+    """
+    p = B.Pipeline(spark, tables_dir)
+    if not p.done("mixtures/profiles"):
+        readings = B.readings_table(p)
+        found = find_mixtures(readings, B.IDENTITY)
+        rows = []
+        if found:
+            write_parquet(activities(readings, found, B.IDENTITY), p.path("mixtures/activities"))
+            amounts = found.profiles * found.activity[:, None] * found.means
+            rows = [
+                (i + 1, pollutant, float(found.profiles[i, j]), float(amounts[i, j]))
+                for i in range(len(amounts)) for j, pollutant in enumerate(POLLUTANTS)
+            ]
+        table = spark.createDataFrame(rows, "profile INT, pollutant STRING, loading DOUBLE, mean_amount DOUBLE")
+        write_parquet(table.coalesce(1), p.path("mixtures/profiles"))
+    return p.read("mixtures/profiles")
