@@ -27,6 +27,7 @@ RADIUS = 2
 HASH_SEED = 42
 # Fingerprints in a tile, on average at most.
 TILE = 1024
+SHINGLE_BLOCK = 50_000
 
 
 def fingerprints(text: Text, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -37,31 +38,34 @@ def fingerprints(text: Text, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """
     data = LOWER[text.data]
     words = find_words(data, text.offsets, NOT_SPACE)
-    # Words joined by one space each, whatever stood between them.
-    solid = NOT_SPACE[data]
-    kept = solid.copy()
-    kept[1:] |= solid[:-1]
-    place = np.cumsum(kept) - 1
-    joined = np.where(solid, data, 32).astype(np.uint8)[kept].tobytes()
-    start, end = place[words.start], place[words.end - 1] + 1
     count = np.diff(words.before)
     shingles = np.where(count > 0, np.maximum(1, count - shingle_words + 1), 0)
-    group = np.repeat(np.arange(len(count)), shingles)
-    before = np.cumsum(shingles) - shingles
-    first = words.before[:-1][group] + np.arange(len(group)) - before[group]
-    last = np.minimum(first + shingle_words, words.before[1:][group]) - 1
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter(
-        (digest(joined[a:b], HASH_SEED) for a, b in zip(start[first].tolist(), end[last].tolist())), np.uint64, len(group)
-    )
-    out = np.zeros(len(count), dtype=np.uint64)
+    after = np.cumsum(shingles)
+    ones = np.zeros((len(count), 64), dtype=np.int64)
+    # Some shingles at a time, so a very long text needs little more room than its bytes.
+    for low in range(0, int(shingles.sum()), SHINGLE_BLOCK):
+        turn = np.arange(low, min(low + SHINGLE_BLOCK, after[-1]))
+        owner = np.searchsorted(after, turn, side="right")
+        first = words.before[owner] + turn - (after[owner] - shingles[owner])
+        last = np.minimum(first + shingle_words, words.before[owner + 1]) - 1
+        hashes = _span_hashes(data, words.start[first], words.end[last])
+        bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        heads = np.flatnonzero(np.diff(owner, prepend=-1))
+        ones[owner[heads]] += np.add.reduceat(bits, heads, axis=0, dtype=np.int32)
     weights = np.uint64(1) << np.arange(64, dtype=np.uint64)
-    bits = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)
-    for i in np.flatnonzero(shingles):
-        own = np.unpackbits(bits[before[i] : before[i] + shingles[i]], axis=1, bitorder="little")
-        ones = np.add.reduce(own, axis=0, dtype=np.int32)
-        out[i] = weights[2 * ones > shingles[i]].sum()
-    return out
+    return np.where(2 * ones > shingles[:, None], weights, np.uint64(0)).sum(axis=1, dtype=np.uint64)
+
+
+def _span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of neighbouring runs of words, joined by one space each, whatever stood between them."""
+    base = start[0]
+    solid = NOT_SPACE[data[base : end[-1]]]
+    kept = solid.copy()
+    kept[1:] |= solid[:-1]
+    joined = np.where(solid, data[base : end[-1]], np.uint8(32))[kept].tobytes()
+    place = np.cumsum(kept, dtype=np.int32 if len(kept) < 1 << 31 else np.int64)
+    spans = zip((place[start - base] - 1).tolist(), place[end - 1 - base].tolist())
+    return np.fromiter((xxhash.xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in spans), np.uint64, len(start))
 
 
 def _fingerprint_rows(shingle_words: int):

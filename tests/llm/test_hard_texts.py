@@ -4,10 +4,12 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from smogscope.llm import textbytes
+from smogscope.llm import simhash, textbytes
 from smogscope.llm.copies import drop_copies
 from smogscope.llm.pages import extract_main_text, leaf_blocks, train_extractor
 from smogscope.llm.secrets import BASE_RULES, find_secrets
@@ -72,3 +74,20 @@ def test_slices_of_long_texts_change_nothing(monkeypatch):
     monkeypatch.setattr(textbytes, "CHUNK_BYTES", 700)
     monkeypatch.setattr(textbytes.span_blocks, "__defaults__", (700,))
     assert views() == whole
+
+
+def test_fingerprints_do_not_depend_on_blocks(rows, monkeypatch):
+    """Shingles are hashed some at a time; plain counting over all of them gives the same bits."""
+    texts = [text or "" for _, text, *_ in rows]
+
+    def plain(text):
+        words = re.sub("[A-Z]+", lambda m: m[0].lower(), text).split()
+        runs = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(run.encode(), 42) for run in runs]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    (_, text), = textbytes.chunks(iter([pa.RecordBatch.from_pydict({"text": texts})]), "text")
+    expected = [plain(t) for t in texts]
+    assert simhash.fingerprints(text).tolist() == expected
+    monkeypatch.setattr(simhash, "SHINGLE_BLOCK", 7)
+    assert simhash.fingerprints(text).tolist() == expected
