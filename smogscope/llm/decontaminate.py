@@ -13,12 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogscope.llm.fmindex import PhraseIndex
 from smogscope.llm.rows import addressed, without
-from smogscope.llm.textbytes import ALPHANUMERIC, LOWER, Text, chunks, find_words, range_hashes
+from smogscope.llm.textbytes import ALPHANUMERIC, LOWER, Text, chunks, find_words, range_hashes, span_blocks, spread
 
 WINDOW_WORDS = 13
 # A document is contaminated when at least one word in so many is a benchmark's.
@@ -27,37 +28,58 @@ CLEAN_RATIO = 20
 BLOCK_BYTES = 4_000_000
 
 
-class Phrases(NamedTuple):
-    """Sorted hashes of the benchmark's words (numbered from 1), and its windows
-    by length: word numbers, with the items that hold each window."""
+class Windows(NamedTuple):
+    """Distinct windows of one length, each a line of word numbers. Window ``i``
+    stands in the items ``held[first[i]:first[i + 1]]``."""
 
-    vocabulary: np.ndarray
-    windows: list[tuple[np.ndarray, list[list[str]]]]
+    lines: np.ndarray
+    first: np.ndarray
+    held: np.ndarray
 
 
-def benchmark_phrases(items: list[tuple[str, str]], window: int = WINDOW_WORDS) -> Phrases:
-    """Windows of (item id, text) pairs: runs of ``window`` words, or all words of a shorter item."""
-    ((_, text),) = chunks(iter([pa.RecordBatch.from_pydict({"text": [t or "" for _, t in items] or [""]})]), "text", 1 << 60)
-    data = LOWER[text.data]
-    words = find_words(data, text.offsets, ALPHANUMERIC)
-    vocabulary, numbers = np.unique(range_hashes(data, words.start, words.end), return_inverse=True)
-    holders: dict[int, dict[tuple[int, ...], set[str]]] = {}
-    for (item, _), low, high in zip(items, words.before[:-1], words.before[1:]):
-        size = min(window, high - low)
-        own = (numbers[low:high] + 1).tolist()
-        for i in range(high - low - size + 1 if size else 0):
-            holders.setdefault(size, {}).setdefault(tuple(own[i : i + size]), set()).add(item)
-    return Phrases(vocabulary, [(np.array(list(w)), [sorted(x) for x in w.values()]) for w in holders.values()])
+class Phrases(NamedTuple):
+    """Sorted hashes of the benchmark's words (numbered from 1), the sorted
+    names of its items, and its windows by length."""
+
+    vocabulary: np.ndarray
+    items: pa.Array
+    windows: list[Windows]
+
+
+def benchmark_phrases(benchmark: pa.Table, window: int = WINDOW_WORDS) -> Phrases:
+    """Windows of the items (item_id, text): runs of ``window`` words, or all words of a shorter item."""
+    names = pc.unique(benchmark["item_id"]).sort()
+    owner = pc.index_in(benchmark["item_id"], names).to_numpy().astype(np.int64)
+    vocabulary, windows = np.zeros(0, dtype=np.uint64), []
+    for _, text in chunks(benchmark.combine_chunks().to_batches(), "text", 1 << 60):
+        data = LOWER[text.data]
+        words = find_words(data, text.offsets, ALPHANUMERIC)
+        vocabulary, numbers = np.unique(range_hashes(data, words.start, words.end), return_inverse=True)
+        count = np.diff(words.before)
+        for size in np.unique(np.minimum(window, count[count > 0])).tolist():
+            own = np.flatnonzero(np.minimum(window, count) == size)
+            item, place = spread(count[own] - size + 1)
+            start = words.before[own][item] + place
+            # Windows are told apart by their first word, then by the first two, and so on.
+            same = np.zeros(len(start), dtype=np.int64)
+            for j in range(size):
+                _, example, same = np.unique(same * len(vocabulary) + numbers[start + j], return_index=True, return_inverse=True)
+            held = np.unique(same * len(names) + owner[own][item])
+            lines = numbers[start[example][:, None] + np.arange(size)] + 1
+            first = np.searchsorted(held, np.arange(len(example) + 1) * len(names))
+            windows.append(Windows(lines.astype(np.int32), first, (held % len(names)).astype(np.int32)))
+    return Phrases(vocabulary, names, windows)
 
 
 class Hits(NamedTuple):
-    """Words per text, which of a shard's words are hit, and (text, item) pairs."""
+    """Words per text, which of a shard's words are hit, and each text's items:
+    sorted numbers of text times number of items plus item."""
 
     before: np.ndarray
     start: np.ndarray
     end: np.ndarray
     hit: np.ndarray
-    items: set[tuple[int, str]]
+    items: np.ndarray
 
 
 def find_phrases(text: Text, phrases: Phrases) -> Hits:
@@ -65,7 +87,7 @@ def find_phrases(text: Text, phrases: Phrases) -> Hits:
     words = find_words(data, text.offsets, ALPHANUMERIC)
     n = len(words.start)
     cover = np.zeros(n + 1, dtype=np.int64)
-    items: set[tuple[int, str]] = set()
+    items = np.zeros(0, dtype=np.int64)
     if n and len(phrases.vocabulary):
         hashes = range_hashes(data, words.start, words.end)
         place = np.minimum(np.searchsorted(phrases.vocabulary, hashes), len(phrases.vocabulary) - 1)
@@ -76,14 +98,19 @@ def find_phrases(text: Text, phrases: Phrases) -> Hits:
         kept = np.r_[True, (numbers[1:] > 0) | (numbers[:-1] > 0)]
         numbers, origin = numbers[kept], origin[kept]
         index = PhraseIndex(numbers, len(phrases.vocabulary) + 1)
-        for lines, holders in phrases.windows:
+        for lines, holders, held in phrases.windows:
             phrase, at = index.locate(*index.search(lines))
             first = origin[at]
             np.add.at(cover, first, 1)
             np.add.at(cover, first + lines.shape[1], -1)
             owner = np.searchsorted(words.before, first, side="right") - 1
-            for doc, p in set(zip(owner.tolist(), phrase.tolist())):
-                items.update((doc, item) for item in holders[p])
+            owner, phrase = np.divmod(np.unique(owner * len(lines) + phrase), len(lines))
+            size = holders[phrase + 1] - holders[phrase]
+            # Some at a time: a passage may stand in many items and many texts.
+            for low, high in span_blocks(size):
+                pair, place = spread(size[low:high])
+                found = owner[low:high][pair] * len(phrases.items) + held[holders[phrase[low:high]][pair] + place]
+                items = np.union1d(items, found)
     return Hits(words.before, words.start, words.end, np.cumsum(cover[:-1]) > 0, items)
 
 
@@ -100,9 +127,8 @@ def _mark(phrases: Phrases):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, text in chunks(batches, "text"):
             hits = find_phrases(text, phrases)
-            items: list[list[str]] = [[] for _ in range(part.num_rows)]
-            for doc, item in hits.items:
-                items[doc].append(item)
+            first_item = np.searchsorted(hits.items, np.arange(part.num_rows + 1) * len(phrases.items))
+            items = phrases.items.take(pa.array(hits.items % max(1, len(phrases.items))))
             total = np.concatenate([[0], np.cumsum(hits.hit)])
             n_hit = total[hits.before[1:]] - total[hits.before[:-1]]
             spans: list[list[tuple]] = [[] for _ in range(part.num_rows)]
@@ -117,7 +143,7 @@ def _mark(phrases: Phrases):
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"), part.column("at"), pa.array(np.diff(hits.before)), pa.array(n_hit),
-                    pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+                    pa.ListArray.from_arrays(first_item.astype(np.int32), items),
                     pa.array(spans, pa.list_(_SPAN)),
                 ],
                 names=["doc_id", "at", "n_words", "n_hit", "items", "spans"],
@@ -162,8 +188,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     parts = []
     for k in range(blocks):
-        items = benchmark.where(F.col("text").isNotNull() & (block == k)).select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")
-        phrases = benchmark_phrases([tuple(r) for r in items.collect()], window)
+        items = benchmark.where(F.col("text").isNotNull() & (block == k)).select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+        phrases = benchmark_phrases(items.toArrow(), window)
         parts.append(rows.mapInArrow(_mark(phrases), _RESULT))
     found = parts[0] if blocks == 1 else _merge_blocks(parts)
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (CLEAN_RATIO * F.col("n_hit") >= F.col("n_words")))
