@@ -104,7 +104,7 @@ def matching_rule(rules: list[Rule]) -> Column:
 def name_scores(names: DataFrame, urls: DataFrame, model: UrlModel) -> DataFrame:
     """Words and score of each distinct ``name``. Words that the paths of
     ``urls`` keep apart teach, with the examples, which words names are made of."""
-    seen = urls.select(F.explode(F.regexp_extract_all("path", F.lit(NAME), F.lit(0))).alias("word")).where(F.length("word") <= LONGEST_WORD)
+    seen = urls.select(F.explode(F.regexp_extract_all(F.lower("path"), F.lit(NAME), F.lit(0))).alias("word")).where(F.length("word") <= LONGEST_WORD)
     counted = seen.groupBy("word").agg(F.count("*").alias("n"))
     total = counted.agg(F.sum("n")).first()[0] or 0
     examples = names.sparkSession.createDataFrame([(w, n / model.words.total()) for w, n in sorted(model.words.items())], "word STRING, share DOUBLE")
