@@ -6,10 +6,18 @@ checkpoint folder first, so a lost executor cannot make them see other rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogscope.session import new_work_dir
+from smogscope.sources.sinks import remove_own_folder
+
+# Folders written inside the innermost ``passing_tables`` block, if any.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,10 +27,27 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new folder of the shared checkpoint root and read back."""
     path = new_work_dir(df.sparkSession, label)
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes at its end the tables that :func:`stored` wrote inside the
+    block. Results built from them must be written before."""
+    written: list[str] = []
+    outer = _passing.set(written)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for path in written:
+            remove_own_folder(spark, path)
+
+
 def hashed_sample(df: DataFrame, columns: list[str], size: int) -> DataFrame:
     """At most ``size`` rows, those whose hash of ``columns`` is smallest. Most
     others are left out before the sort, so few rows meet in its last task."""

@@ -1,12 +1,13 @@
 import random
+from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from smogscope.llm.language import identify_language, train_language
+from smogscope.llm.language import fit_language, identify_language, normalised, train_language
 from smogscope.llm.page_examples import MAIN, labelled_pages
-from smogscope.llm.pages import extract_main_text, leaf_blocks, main_blocks, train_extractor
-from smogscope.llm.quality import keep_good, score_quality, train_quality
+from smogscope.llm.pages import Block, Extractor, extract_main_text, leaf_blocks, main_blocks, train_extractor
+from smogscope.llm.quality import fit_svm, keep_good, score_quality, train_quality
 
 
 def invented(count, seed):
@@ -77,3 +78,46 @@ def test_main_text_of_unseen_pages(spark):
     assert texts[1] == "A & B First line. Second line <3."
     assert texts[2] == texts[None] == ""
     assert extract_main_text(pages.limit(0), model).count() == 0
+
+
+def test_quality_fit_matches_projected_gradient():
+    rng = np.random.default_rng(3)
+    present = rng.random((40, 12)) < 0.4
+    present[:, 0] = True
+    labels = (present[:, 1] | (rng.random(40) < 0.2)).astype(int)
+    model = fit_svm([np.flatnonzero(row) for row in present], labels, 12, rounds=3000)
+
+    good, bad = (present[labels == k].sum(axis=0) + 1 for k in (1, 0))
+    ratio = np.log(good / good.sum()) - np.log(bad / bad.sum())
+    scaled = present * ratio
+    scaled /= np.linalg.norm(scaled, axis=1, keepdims=True)
+    signed = np.column_stack([scaled, np.ones(40)]) * np.where(labels == 1, 1, -1)[:, None]
+    products = signed @ signed.T
+    limit = 0.5 / np.bincount(labels)[labels] * 40
+    dual, step = np.zeros(40), 1 / np.linalg.eigvalsh(products)[-1]
+    for _ in range(50_000):
+        dual = np.clip(dual - step * (products @ dual - 1), 0, limit)
+    weights = dual @ signed
+    assert np.allclose(model.weights[0], weights[:-1] * ratio, atol=1e-3) and abs(model.bias - weights[-1]) < 1e-3
+
+
+def test_language_with_all_texts_as_landmarks_is_the_full_kernel():
+    rng = np.random.default_rng(4)
+    rows = [np.unique(rng.integers(0, 1 << 14, rng.integers(3, 200))) for _ in range(60)]
+    labels = ["ae" if i % 3 else "ou" for i in range(40)]
+    model = fit_language(rows[:40], labels, landmarks=40, ridge=0.01)
+    known, new = (np.concatenate([m.copy() for m in normalised(iter(part))]).astype(float) for part in (rows[:40], rows[40:]))
+    target = np.array([[label == "ae", label == "ou"] for label in labels], dtype=float)
+    full = new @ known.T @ np.linalg.solve(known @ known.T + 0.01 * 40 * np.eye(40), target)
+    assert np.allclose(new @ model.landmarks.T @ model.weights, full, atol=1e-4)
+
+
+def test_article_labels_are_the_best_of_all_labellings():
+    rng = np.random.default_rng(6)
+    for _ in range(30):
+        model = Extractor({f: rng.normal(size=2) for f in "abcdef"}, rng.normal(size=(2, 2)))
+        blocks = [Block(str(i), frozenset(f for f in "abcdefg" if rng.random() < 0.5)) for i in range(rng.integers(1, 8))]
+        scores = model.scores(blocks)
+        value = lambda labels: sum(scores[range(len(labels)), labels]) + sum(model.follow[a, b] for a, b in zip(labels, labels[1:]))
+        best = max(product((0, 1), repeat=len(blocks)), key=value)
+        assert main_blocks(blocks, model) == [b.text for b, label in zip(blocks, best) if label]
