@@ -15,9 +15,10 @@ from smogscope.llm.decontaminate import drop_contaminated
 from smogscope.llm.jobs import default_vocabulary, quality_model
 from smogscope.llm.packing import pack_documents
 from smogscope.llm.quality import keep_good
-from smogscope.llm.rows import read_corpus
+from smogscope.llm.rows import passing_tables, read_corpus
 from smogscope.llm.simhash import drop_near_copies
 from smogscope.session import new_work_dir
+from smogscope.sources.sinks import remove_own_folder
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,11 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is stored
-    under the shared checkpoint folder before the next one reads it."""
+    """Apply all stages to the documents table. Each stage's result is stored
+    under the shared checkpoint folder before the next one reads it, and deleted
+    once the next one is complete; the last one stays."""
     docs = read_corpus(spark, tables_dir, "documents")
-    folder = new_work_dir(spark, "corpus")
+    folder, before = new_work_dir(spark, "corpus"), None
     for name, stage in STAGES:
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
+        with passing_tables(spark):
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if before:
+            remove_own_folder(spark, before)
+        before = f"{folder}/{name}"
     return docs
