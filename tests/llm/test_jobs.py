@@ -1,6 +1,7 @@
 """Corpus jobs and the pipeline over small tables made up for the tests."""
 
 import hashlib
+import os
 import re
 import zlib
 from itertools import combinations
@@ -9,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from smogscope.llm import jobs
+from smogscope.session import checkpoint_root
 
 ITEM = "what is the tallest of all the old stone towers in the northern valley near the river"
 
@@ -80,7 +82,12 @@ def test_contamination_and_secrets(spark, tables):
 
 def test_pipeline_keeps_clean_documents_once(spark, tables):
     folder, texts = tables
+    shared = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
     packed = corpus_pipeline.run(spark, folder)
+    # Only the last stage's table is left of all that the run wrote.
+    (written,) = set(os.listdir(shared)) - before
+    assert os.listdir(f"{shared}/{written}") == ["pack"]
     left = {r[0] for r in packed.select("doc_id").distinct().collect()}
     assert 4000 not in left and sum(i in left for i in range(200, 260)) < 10
     kept = [texts[i] for i in left]
