@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogscope.operators import longform as L
 from smogscope.session import configure, stage_root
-from smogscope.sources.sinks import file_signature, is_complete, write_parquet
+from smogscope.sources.sinks import file_signature, is_complete, stored_bytes, write_parquet
 from smogscope.sources.tables import read_table, table_path
 
 LONG_INPUTS = ["air_long", "weather_obs", "land_use_counts"]
+# Stored input for each partition of the daily index, whose sums by hour take many times its room.
+INDEX_BYTES = 2 << 20
 
 
 def _root(spark: SparkSession, tables_dir: str) -> str:
@@ -47,5 +49,6 @@ def multi_pollutant_aqi(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     out = f"{_root(spark, tables_dir)}/daily_index"
     if not is_complete(spark, out):
-        write_parquet(L.daily_index(read_table(spark, tables_dir, "air_long")), out)
+        size = stored_bytes(spark, table_path(tables_dir, "air_long"))
+        write_parquet(L.daily_index(read_table(spark, tables_dir, "air_long"), max(8, size // INDEX_BYTES)), out)
     return spark.read.parquet(out)

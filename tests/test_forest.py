@@ -26,8 +26,8 @@ def accuracy(rows, model):
 def test_trees_follow_limits_and_do_not_grow_with_the_rows(rows):
     model = T.fit_forest(rows, num_trees=10)
     assert accuracy(rows, model) > 0.99
-    # Coarse bins leave rows on both sides of a limit in one bin, and trees of a thousand nodes tell them apart.
-    assert model.totalNumNodes < 10 * 300
+    # Coarse bins leave rows on both sides of a limit in one bin, and trees need many more nodes to tell them apart.
+    assert model.totalNumNodes < 10 * 60
 
 
 def test_nodes_too_large_for_a_task_are_split_by_counts(rows):

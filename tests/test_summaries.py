@@ -147,3 +147,13 @@ def test_daily_index_equals_a_plain_one(spark, data_dir):
             assert r.aqi == pytest.approx(max(index.values())) and index[r.main_pollutant] == pytest.approx(r.aqi)
         limits[r.main_pollutant] += 1
     assert len(limits) > 1
+
+
+def test_daily_index_sums_each_sites_days_in_their_own_partition(spark):
+    noon = 1_700_000_000
+    rows = [(f"site {i}", 1.0, 2.0, noon + 86_400 * day, p, 10.0 + i) for i in range(6) for day in range(5) for p in ("pm2_5", "pm10", "no2")]
+    feed = spark.createDataFrame(rows, "name STRING, lat DOUBLE, lon DOUBLE, timestamp BIGINT, parameter STRING, value DOUBLE")
+    few, many = daily_index(feed, 2), daily_index(feed, 7)
+    # Nothing is summed by the tasks that read the input, whose files may be large.
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (2, 7)
+    assert sorted(few.collect()) == sorted(many.collect()) and many.count() == 30
