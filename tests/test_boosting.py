@@ -23,7 +23,8 @@ def rows(spark, points):
     return spark.createDataFrame(data, [T.VECTOR, T.LABEL_IDX]).persist()
 
 
-def test_one_job_splits_a_level_of_all_classes(spark, rows):
+def test_one_job_splits_a_level_of_all_classes(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_ROWS", 0)
     jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
     before = jobs()
     T.fit_boosted(rows, 3, rounds=4, depth=3)
@@ -44,6 +45,7 @@ def test_trees_equal_those_of_one_task(spark, points):
 
 
 def test_model_gives_the_sums_of_its_leaves_on_any_partitions(rows, points, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_ROWS", 0)
     monkeypatch.setattr(boosting, "PARTITION_ROWS", (200, 1_000_000))
     monkeypatch.setattr(boosting, "ROUNDS_KEPT", 3)
     scored = []
@@ -56,3 +58,20 @@ def test_model_gives_the_sums_of_its_leaves_on_any_partitions(rows, points, monk
     assert scored[0] == pytest.approx(scored[1], abs=1e-9)
     importances = T.importances(model, 4)
     assert importances[0] + importances[1] > 0.7 and sum(importances) == pytest.approx(1)
+
+
+def test_few_rows_take_no_job_per_round(spark, rows):
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    before = jobs()
+    T.fit_boosted(rows, 3, rounds=2, depth=2)
+    few = jobs()
+    T.fit_boosted(rows, 3, rounds=12, depth=2)
+    assert jobs() - few == few - before
+
+
+def test_tasks_grow_the_trees_that_sums_over_partitions_give(rows, monkeypatch):
+    def known(task_rows):
+        monkeypatch.setattr(boosting, "TASK_ROWS", task_rows)
+        return [m.toDebugString.split("\n", 1)[1] for m in T.fit_boosted(rows.repartition(5), 3, rounds=6, depth=3).members]
+
+    assert known(2000) == known(1999)
