@@ -1,11 +1,13 @@
 import random
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from smogscope.models import training as T
-from smogscope.models.forest import fit_forest
+from smogscope.models.forest import fit_forest, load_forest
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +40,15 @@ def test_nodes_too_large_for_a_task_are_split_by_counts(rows):
     # Both start from the same drawn rows, so the roots count the same.
     first = lambda model: [tree._call_java("rootNode").impurityStats().count() for tree in model.trees]
     assert first(parts) == first(whole)
+
+
+def test_driver_holds_a_short_form_of_what_mllib_loads(spark, rows, scratch):
+    model = T.fit_forest(rows, num_trees=10)
+    assert sum(part.nbytes for tree in model.nodes for part in tree) <= 40 * model.totalNumNodes
+    model.write().save(f"{scratch}/forest")
+    mllib = RandomForestClassificationModel.load(f"{scratch}/forest").setFeaturesCol(T.VECTOR)
+    assert mllib.totalNumNodes == model.totalNumNodes
+    assert mllib.featureImportances.toArray() == pytest.approx(model.featureImportances.toArray())
+    plain = vector_to_array(F.col("probability"))
+    found = mllib.transform(T.predict_indices(rows, load_forest(spark, f"{scratch}/forest")))
+    assert found.select(F.max(F.array_max(F.zip_with(plain, "_probs", lambda a, b: F.abs(a - b))))).first()[0] < 1e-12
