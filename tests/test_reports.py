@@ -149,6 +149,22 @@ def test_selected_model_is_the_most_accurate(spark, tables):
     assert T.predict(test, bundle, ["pollution_source"]).agg(right).first()[0] == pytest.approx(best.accuracy)
 
 
+def test_ensemble_takes_boosted_trees_fitted_before(spark, tables, tmp_path, monkeypatch):
+    done = batch.Pipeline(spark, tables)
+    batch.split_rows(done)
+    p = batch.Pipeline(spark, tables, str(tmp_path))
+    for stage in ("split", "scaler"):
+        done.read(stage).write.parquet(p.path(stage))
+    quick = lambda vec, k: T.fit_boosted(vec, k, rounds=3, depth=2)
+    modeling._train_and_save(p, modeling.BOOSTED_ROOT, "boosted", quick)
+    monkeypatch.setattr(T, "fit_boosted", None)
+    monkeypatch.setattr(T, "fit_forest", lambda vec, fit=T.fit_forest: fit(vec, num_trees=3, max_depth=4))
+    modeling.ensure_trained(p)
+    own, shared = (load_bundle_at(spark, p.path(path)).model for path in ("models/default/ensemble", f"{modeling.BOOSTED_ROOT}/standard"))
+    trees = lambda boosted: [m.toDebugString.split("\n", 1)[1] for m in boosted.members]
+    assert trees(own.boosted) == trees(shared)
+
+
 def test_performance_falls_back_to_defaults(spark, tables):
     rows = {r.metric: r for r in modeling.model_performance(spark, tables, {"accuracy": 0.5, "Accuracy": 0.25}).collect()}
     assert rows["accuracy"].origin == "model" and rows["Accuracy"] == ("Accuracy", 0.25, "default")
